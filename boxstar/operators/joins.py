@@ -1,0 +1,64 @@
+"""Joins of a large table against a lookup keyed by a possibly hot column.
+
+Revenue rows are heavily skewed on title and distributor: one title can hold
+a third of all rows. :func:`lookup_join` picks one of two plans:
+
+- the lookup side is broadcast when its row count is at most
+  ``broadcast_rows`` (the count is checked, never assumed);
+- otherwise the join is salted: keys that hold more than a share of the large
+  side's rows are found with a map-side-combined count, the large side's rows
+  of those keys are spread over ``salts`` buckets and the lookup rows of those
+  keys are copied into every bucket. The hot-key list is bounded by
+  ``1 / hot_share`` entries, so broadcasting it is safe.
+
+Adaptive query execution's skew-join splitting stays enabled as well.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup side, in rows, that is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+_SALT = "__salt"
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most that many + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def hot_keys(big: DataFrame, keys: Sequence[str], hot_share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``hot_share`` of ``big``'s rows (at most 1/hot_share).
+
+    One count (a scalar) and one map-side-combined count per key.
+    """
+    total = big.count()
+    return (big.groupBy(*keys).count()
+            .where(F.col("count") > F.lit(total * hot_share))
+            .select(*keys))
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner",
+                broadcast_rows: int = BROADCAST_ROWS, salts: int = 32,
+                hot_share: float = 0.01) -> DataFrame:
+    """Join ``big`` to ``lookup`` on ``keys`` (``lookup`` unique on ``keys``).
+
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
+    """
+    keys = list(keys)
+    if is_small(lookup, broadcast_rows):
+        return big.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(big, keys, hot_share).withColumn("__hot", F.lit(True))
+    # The hot-key list holds at most 1 / hot_share rows, so it may be broadcast.
+    big_t = big.join(F.broadcast(hot), keys, "left")
+    salt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0)
+    big_s = big_t.withColumn(_SALT, salt.cast("int")).drop("__hot")
+    lookup_t = lookup.join(F.broadcast(hot), keys, "left")
+    fan = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    lookup_s = lookup_t.withColumn(_SALT, F.explode(fan)).drop("__hot")
+    return big_s.join(lookup_s, keys + [_SALT], how).drop(_SALT)
