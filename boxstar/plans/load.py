@@ -18,6 +18,8 @@ with exactly the tables of an uninterrupted load, with the same ids.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame
 
@@ -32,45 +34,76 @@ from boxstar.sources.lookups import stage_films
 from boxstar.sources.tables import REVENUE_COLUMNS
 
 
+def _run_stage(steps: dict[str, Callable[[], int]], parallel: int) -> dict[str, int]:
+    """Run independent table loads as concurrent Spark jobs; re-raise the
+    first failure after every started load has finished."""
+    if parallel <= 1 or len(steps) == 1:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        wait(list(futures.values()))
+    return {name: future.result() for name, future in futures.items()}
+
+
 def load_warehouse(wh: Warehouse, revenue: DataFrame, lookups: DataFrame | None = None,
                    films: DataFrame | None = None,
                    calendar_start: dt.date = CALENDAR_START,
                    calendar_end: dt.date = CALENDAR_END,
-                   title_match: str = "exact") -> dict[str, int]:
+                   title_match: str = "exact", parallel: int = 4) -> dict[str, int]:
     """Load raw revenue records and film lookups; return rows added per table.
 
     ``films`` may be given instead of ``lookups`` when the film staging rows
     are already built. For the staging tables the count is the rows written.
+    The loads run in three stages - staging, dimensions, then the fact and
+    bridges - and the loads within a stage, which do not read each other's
+    tables, run as up to ``parallel`` concurrent Spark jobs.
     """
     wh.create()
     added: dict[str, int] = {}
-    added["stg_revenues"] = wh.replace("stg_revenues", revenue.select(*REVENUE_COLUMNS))
     staged = films if films is not None else stage_films(lookups)
-    added["stg_movies"] = wh.replace("stg_movies", staged)
+    added.update(_run_stage({
+        "stg_revenues": lambda: wh.replace("stg_revenues", revenue.select(*REVENUE_COLUMNS)),
+        "stg_movies": lambda: wh.replace("stg_movies", staged),
+    }, parallel))
     stg_rev = wh.table("stg_revenues")
     stg_films = wh.table("stg_movies")
 
-    if wh.table("dim_date").isEmpty():
-        added["dim_date"] = wh.append("dim_date", calendar(wh.spark, calendar_start, calendar_end))
-    else:
-        added["dim_date"] = 0
-    added["dim_distribution"] = wh.append(
-        "dim_distribution", new_distributors(stg_rev, wh.table("dim_distribution")))
-    added["dim_movies"] = wh.append("dim_movies", new_movies(stg_films, wh.table("dim_movies")))
+    def fill_calendar() -> int:
+        if not wh.table("dim_date").isEmpty():
+            return 0
+        return wh.append("dim_date", calendar(wh.spark, calendar_start, calendar_end))
 
-    fact_rows, rejected = load_revenue_fact(
-        stg_rev, wh.table("dim_movies"), wh.table("dim_distribution"), wh.table("dim_date"),
-        wh.table("fact_revenue"), order=REVENUE_ORDER, title_match=title_match)
-    added["fact_revenue"] = wh.append("fact_revenue", fact_rows)
-    wh.replace("quarantine_revenue", rejected)
+    def list_dimension(attribute: str, table: str) -> Callable[[], int]:
+        return lambda: wh.append(table, new_list_members(stg_films, attribute, wh.table(table)))
 
+    dimension_steps: dict[str, Callable[[], int]] = {
+        "dim_date": fill_calendar,
+        "dim_distribution": lambda: wh.append(
+            "dim_distribution", new_distributors(stg_rev, wh.table("dim_distribution"))),
+        "dim_movies": lambda: wh.append("dim_movies", new_movies(stg_films, wh.table("dim_movies"))),
+    }
     for attribute, (table, _, _) in LIST_DIMENSIONS.items():
-        added[table] = wh.append(table, new_list_members(stg_films, attribute, wh.table(table)))
-    for attribute, (table, _) in BRIDGES.items():
+        dimension_steps[table] = list_dimension(attribute, table)
+    added.update(_run_stage(dimension_steps, parallel))
+
+    def fact() -> int:
+        fact_rows, rejected = load_revenue_fact(
+            stg_rev, wh.table("dim_movies"), wh.table("dim_distribution"), wh.table("dim_date"),
+            wh.table("fact_revenue"), order=REVENUE_ORDER, title_match=title_match)
+        rows = wh.append("fact_revenue", fact_rows)
+        wh.replace("quarantine_revenue", rejected)
+        return rows
+
+    def bridge(attribute: str, table: str) -> Callable[[], int]:
         member_table = LIST_DIMENSIONS[attribute][0]
-        added[table] = wh.append(table, new_bridge_rows(
+        return lambda: wh.append(table, new_bridge_rows(
             stg_films, wh.table("dim_movies"), wh.table(member_table), attribute,
             wh.table(table)))
+
+    last_steps: dict[str, Callable[[], int]] = {"fact_revenue": fact}
+    for attribute, (table, _) in BRIDGES.items():
+        last_steps[table] = bridge(attribute, table)
+    added.update(_run_stage(last_steps, parallel))
     return {name: added[name] for name in WAREHOUSE_TABLES}
 
 
