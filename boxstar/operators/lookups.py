@@ -38,26 +38,52 @@ def retry_queue(lookups: DataFrame) -> DataFrame:
                     F.col("__last.fetched_at").alias("last_fetched_at")))
 
 
+def previous_in_group(df: DataFrame, group: str, order: list[str], bucket) -> DataFrame:
+    """``df`` with ``__prev``: the ``order`` struct of the row before each row
+    within its ``group`` (NULL for the first), ``order`` being a total order.
+
+    A plain window per group would sort a hot group in one task. Instead rows
+    are first ordered within ``(group, bucket)`` slices; the first row of a
+    slice takes the last row of the group's nearest earlier slice, found by a
+    window over one summary row per slice (bounded by the number of slices
+    of the group, e.g. hours of its time span, not by its rows).
+    """
+    key = F.struct(*order)
+    sliced = df.withColumn("__bucket", bucket).withColumn("__key", key)
+    w_slice = Window.partitionBy(group, "__bucket").orderBy(*order)
+    within = sliced.withColumn("__prev_in_slice", F.lag("__key").over(w_slice))
+    summary = (sliced.groupBy(group, "__bucket").agg(F.max("__key").alias("__last")))
+    w_group = Window.partitionBy(group).orderBy("__bucket")
+    carried = summary.select(group, "__bucket",
+                             F.lag("__last").over(w_group).alias("__prev_slice_last"))
+    return (within.join(carried, [group, "__bucket"])
+            .withColumn("__prev", F.coalesce("__prev_in_slice", "__prev_slice_last"))
+            .drop("__bucket", "__key", "__prev_in_slice", "__prev_slice_last"))
+
+
 def attribute_changes(lookups: DataFrame) -> DataFrame:
     """Staged films whose 30 staging columns differ from the title's previous
     staged film (NULLs equal), with the changed column names ascending.
 
-    The predecessor comes from a window per title over at most the title's
-    staged films; rows are compared with null-safe equality in the JVM.
+    The predecessor is found with :func:`previous_in_group` over hourly slices
+    of ``fetched_at``, then joined back by ``lookup_id`` (a unique key) to
+    compare all columns with null-safe equality in the JVM.
     """
     requested = lookups.withColumnRenamed("title", "requested_title")
     films = stage_films(requested, keep=("requested_title", "fetched_at"))
-    w = Window.partitionBy("requested_title").orderBy("fetched_at", "lookup_id")
-    prev = films.select(
-        "requested_title", "lookup_id",
-        F.lag("lookup_id").over(w).alias("previous_lookup_id"),
-        *[F.col(c) for c in STAGING_COLUMNS],
-        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in STAGING_COLUMNS])
+    hour = F.date_trunc("hour", F.col("fetched_at"))
+    linked = previous_in_group(films.select("requested_title", "fetched_at", "lookup_id"),
+                               "requested_title", ["fetched_at", "lookup_id"], hour)
+    pairs = (linked.where(F.col("__prev").isNotNull())
+             .select("lookup_id", F.col("__prev.lookup_id").alias("previous_lookup_id")))
+    current = films.select("requested_title", "lookup_id", *STAGING_COLUMNS)
+    previous = films.select(F.col("lookup_id").alias("previous_lookup_id"),
+                            *[F.col(c).alias(f"__prev_{c}") for c in STAGING_COLUMNS])
+    both = pairs.join(current, "lookup_id").join(previous, "previous_lookup_id")
     names = sorted(STAGING_COLUMNS)
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in names]),
         lambda x: x.isNotNull())
-    return (prev.where(F.col("previous_lookup_id").isNotNull())
-            .select(F.col("requested_title").alias("title"), "lookup_id", "previous_lookup_id",
-                    changed.alias("changed"))
+    return (both.select(F.col("requested_title").alias("title"), "lookup_id",
+                        "previous_lookup_id", changed.alias("changed"))
             .where(F.size("changed") > 0))

@@ -135,3 +135,18 @@ def test_approximations_within_bounds(spark):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             target = -(-q * len(vals) // 1)
             assert min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_previous_in_group_matches_a_plain_lag(spark):
+    from boxstar.operators.lookups import previous_in_group
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.6 else f"t{rng.randint(0, 5)}",
+             dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rng.randint(0, 3000)), i)
+            for i in range(800)]
+    df = spark.createDataFrame(rows, "g string, ts timestamp, id long")
+    got = previous_in_group(df, "g", ["ts", "id"], F.date_trunc("hour", "ts"))
+    want = df.withColumn("p", F.lag(F.struct("ts", "id")).over(
+        Window.partitionBy("g").orderBy("ts", "id")))
+    assert sorted((r["id"], r["__prev"]) for r in got.collect()) == sorted(
+        (r["id"], r["p"]) for r in want.collect())
