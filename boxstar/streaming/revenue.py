@@ -26,6 +26,7 @@ from boxstar.sources.lookups import staged_documents
 from boxstar.streaming.sinks import run_to_end, stream_store
 
 FACT = TABLES["fact_revenue"]
+REJECTED = TableSpec("stream_quarantine", QUARANTINE.ddl + ", batch_id bigint", kind="staging")
 COUNTED = TableSpec("counted_revenue", "revenue_id string, date date, revenue bigint, "
                     "received_at timestamp", key=("revenue_id",), kind="fact")
 DISTRIBUTORS = TableSpec("stream_distribution", "distribution_id int, name string, "
@@ -40,14 +41,17 @@ DOCUMENTS = TableSpec("latest_documents", "title string, lookup_id bigint, "
 def append_fact(spark: SparkSession, revenue_stream: DataFrame, dims: dict[str, DataFrame],
                 root: str) -> DataFrame:
     """Run the fact append over the stream; return the fact as stored."""
-    store = stream_store(spark, f"{root}/tables", [FACT, QUARANTINE], parents=dims)
+    store = stream_store(spark, f"{root}/tables", [FACT, REJECTED], parents=dims)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh, rejected = load_revenue_fact(
             batch, dims["dim_movies"], dims["dim_distribution"], dims["dim_date"],
             store.table(FACT.name), order=REVENUE_ORDER)
         store.append(FACT.name, fresh)
-        store.append(QUARANTINE.name, rejected)
+        # Rejected rows carry their micro-batch id, so a replayed batch adds none twice.
+        stored = store.table(REJECTED.name)
+        if not stored.where(F.col("batch_id") == batch_id).limit(1).count():
+            store.append(REJECTED.name, rejected.withColumn("batch_id", F.lit(batch_id)))
 
     run_to_end(revenue_stream, handle, f"{root}/checkpoint")
     return store.table(FACT.name).select(*FACT_COLUMNS)
