@@ -1,49 +1,76 @@
-"""Connected components of the actor collaboration graph.
-
-Two actors are connected when a bridge links both to the same movie. Rather
-than expanding every pair of actors of a movie (quadratic in the cast), the
-components are computed on the bipartite actor-movie graph by minimum-label
-propagation: each movie takes the smallest label of its actors, each actor
-the smallest label of its movies, until no label changes. Each round is two
-map-side-combined ``min`` aggregates and a join; the loop's state is
-checkpointed every round so lineage stays short, and the number of rounds is
-bounded by the graph's diameter.
+"""Connected components, and the actor collaboration graph built on them.
+
+Components are found by randomised contraction: in every round each node
+points to the neighbour (or itself) with the smallest hash, edges are rewritten
+to the nodes pointed to, and loops and repeats disappear. The hash changes per
+round, so the expected number of nodes falls by a constant factor whatever the
+graph's shape: a chain of a million nodes takes a few dozen rounds, not a
+million. Rounds run until no edge is left. Every round is written to the
+shared scratch folder, so lost executors do not replay earlier rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxstar.session import ensure_checkpoint_dir
+from boxstar.session import materialize
+
+
+def _ranked(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("h"), F.col(node).alias("to"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component_id)``: the smallest id reachable from each linked node.
+
+    ``edges`` has two columns of one orderable type, in any direction. Loops,
+    repeats and edges with a null end are ignored, so only nodes with an edge
+    to another node appear in the result.
+    """
+    a, b = edges.columns
+    left = materialize(
+        edges.where(F.col(a) != F.col(b))
+        .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "edges")
+    rounds: list[DataFrame] = []
+    while not left.isEmpty():
+        ends = left.union(left.select("b", "a")).toDF("id", "other")
+        pointers = materialize(
+            ends.groupBy("id").agg(F.min(_ranked("other", len(rounds))).alias("best"))
+            .select("id", F.least("best", _ranked("id", len(rounds)))["to"].alias("to")),
+            "pointers")
+        left = materialize(
+            left.join(pointers.toDF("a", "a_to"), "a").join(pointers.toDF("b", "b_to"), "b")
+            .where("a_to <> b_to")
+            .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
+            .distinct(), "edges")
+        rounds.append(pointers)
+    if not rounds:
+        return left.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    roots = rounds.pop()
+    while rounds:
+        later = roots.toDF("to", "root")
+        roots = (rounds.pop().join(later, "to", "left")
+                 .select("id", F.coalesce("root", "to").alias("to")))
+    roots = materialize(roots, "roots")
+    smallest = roots.groupBy("to").agg(F.min("id").alias("component_id"))
+    return roots.join(smallest, "to").select("id", "component_id")
 
 
-def components(nodes: DataFrame, edges: DataFrame, node: str, hub: str,
-               max_rounds: int = 100) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame, node: str, hub: str) -> DataFrame:
     """``(node, component_id, size)``: the smallest node id of each node's
     component, nodes joined through shared ``hub`` values of ``edges``.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``hub``.
+    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``hub``. Each
+    hub links its smallest node to its others, so a hub with many nodes gives
+    no more edges than it has nodes.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.select(node, hub).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        hub_labels = (links.join(labels, node).groupBy(hub)
-                      .agg(F.min("label").alias("hub_label")))
-        offered = (links.join(hub_labels, hub).groupBy(node)
-                   .agg(F.min("hub_label").alias("offer")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("__changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select(node, F.col("label").alias("component_id"), "size"))
+    first = edges.groupBy(hub).agg(F.min(node).alias("first"))
+    linked = connected_components(edges.join(first, hub).select("first", node))
+    labels = (nodes.select(node).distinct().join(linked.withColumnRenamed("id", node), node, "left")
+              .select(node, F.coalesce("component_id", node).alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component_id").select(node, "component_id", "size")
 
 
 def actor_components(actors: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every boxstar job relies on: UTC session time, adaptive query
 #: execution with partition coalescing and skew-join splitting.
@@ -77,3 +77,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path below the scratch root."""
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it from there.
+
+    Cuts lineage like a checkpoint but computes the frame a single time, and
+    the copy survives lost executors.
+    """
+    path = new_scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
