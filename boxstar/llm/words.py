@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_CODES[65:91] = _BYTE_CODES[97:123]
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES[65:91] = BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -58,7 +58,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
 
 
