@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .agg(F.collect_list(F.struct("tile", "blocks")).alias("tiles")))  # at most one per key
 
     block = F.pmod(F.xxhash64("node"), F.col("t.blocks")).cast("int")
-    placed = (texts.join(tiles.withColumnRenamed("node", "id"), "id")
+    placed = (texts.join(tiles.withColumnRenamed("node", "id").hint("merge"), "id")
               .select(F.col("id").alias("node"), "text", "tiles")
               .mapInArrow(_sets(words), "node long, hashes binary, tiles array<struct<tile:long,blocks:int>>")
               .select("node", "hashes", F.explode("tiles").alias("t"))
