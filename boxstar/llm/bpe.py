@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 from boxstar.sources.tables import read_table
 
 #: Words kept per worker before the store starts anew.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
+#: Texts per result batch, so that long outputs leave a worker soon.
+BATCH_TEXTS = 500
 WORD_END = "</w>"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Controls that Python counts as white space and Unicode doesn't.
@@ -59,6 +61,10 @@ class WordBpe:
         self.words: dict[str, tuple[str, int, str]] = {}
         self.encoded: dict[str, list[int]] = {}
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.encoded.clear()
+
     def fragments(self, piece: str) -> list[str]:
         """``piece`` cut between all characters that no token holds side by side."""
         cuts = [i for i, pair in enumerate(zip(piece, piece[1:]), 1) if pair not in self.joined]
@@ -126,14 +132,16 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_tokens: bool = F
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(spec.value)
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                ids, n, decoded = bpe.encode(text)
-                rows.append((n, digest(ids), digest(decoded),
-                             *((np.array(ids.split(), dtype=np.int32), decoded) if keep_tokens else ())))
-            columns = [*zip(*rows)] or [()] * len(types)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))], names=names)
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                rows = []
+                for text in part.column(1):
+                    ids, n, decoded = bpe.encode(text.as_py())
+                    rows.append((n, digest(ids), digest(decoded),
+                                 *((np.array(ids.split(), dtype=np.int32), decoded) if keep_tokens else ())))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names=names)
+        bpe.forget()  # the worker lives on and may do other work
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"][:6 if keep_tokens else 4]
     types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()][:len(names) - 1]
