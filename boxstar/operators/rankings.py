@@ -134,7 +134,7 @@ def answer_requests(tables: Tables, requests: DataFrame, k: int = 10) -> DataFra
                        | year_text.rlike(r"^[+-]?[0-9]+$"))
            .where(F.col("year_ok"))
            .withColumn("year_key", F.when(F.col("year").isNull() | (F.col("year") == "All"),
-                                          F.lit(-1)).otherwise(year_text.try_cast("int")))
+                                          F.lit(_ALL)).otherwise(year_text.try_cast("int").cast("string")))
            .where(F.col("year_key").isNotNull())
            .select("request_id", "rank_type", "genre_key", "year_key"))
 
@@ -153,8 +153,8 @@ def answer_requests(tables: Tables, requests: DataFrame, k: int = 10) -> DataFra
                      F.grouping("year").alias("g_year"))
                 .withColumn("genre_key", F.when(F.col("g_genre") == 1, F.lit(_ALL))
                             .otherwise(F.col("genre_name")))
-                .withColumn("year_key", F.when(F.col("g_year") == 1, F.lit(-1))
-                            .otherwise(F.col("year")))
+                .withColumn("year_key", F.when(F.col("g_year") == 1, F.lit(_ALL))
+                            .otherwise(F.col("year").cast("string")))
                 .select(F.lit(rank_type).alias("rank_type"), "genre_key", "year_key",
                         "label", "total_revenue"))
         parts.append(sets)

@@ -24,12 +24,6 @@ from pyspark.sql import functions as F
 #: Column names bound by position.
 CSV_COLUMNS = ["id", "date", "title", "revenue", "theaters", "distributor"]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-#: A whole line of well-formed CSV fields.
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*\z"
-#: A comma outside quotes: one followed by an even number of quote characters.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 WHOLE_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
@@ -44,6 +38,22 @@ def _field_text(raw: Column) -> Column:
             .otherwise(raw))
 
 
+def _raw_fields(line: Column) -> Column:
+    """The line cut at its commas outside quotes, without a regular expression
+    that would recurse over long fields. Every second piece between quote
+    characters lies inside quotes; a line holds no line break, so that marks the cuts."""
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(
+        i % 2 == 0, F.replace(p, F.lit(","), F.lit("\n"))).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
+
+
+def _well_formed(raw: Column) -> Column:
+    """No quote, or quotes around the field and doubled ones inside."""
+    inner = F.substring(raw, F.lit(2), F.char_length(raw) - 2)
+    quoted = (F.char_length(raw) >= 2) & raw.startswith('"') & raw.endswith('"')
+    return ~raw.contains('"') | (quoted & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
+
+
 def _blank_to_null(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 
@@ -53,9 +63,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line stages). Headers and empty lines are dropped."""
     data = (lines.withColumn("__text", F.regexp_replace("line", r"\r\z", ""))
             .where((F.col("line_no") != 1) & (F.col("__text") != "")))
-    raw_fields = F.split("__text", SEPARATOR_PATTERN, -1)
-    fields = F.when(F.col("__text").rlike(LINE_PATTERN), F.transform(raw_fields, _field_text))
-    data = data.withColumn("__fields", fields)
+    data = data.withColumn("__raw", _raw_fields(F.col("__text")))
+    data = data.withColumn("__fields", F.when(F.forall("__raw", _well_formed),
+                                              F.transform("__raw", _field_text))).drop("__raw")
     data = data.select("*", *[F.get("__fields", i).alias(name)
                               for i, name in enumerate(CSV_COLUMNS)])
     six = F.coalesce(F.size("__fields") == 6, F.lit(False))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxstar.session import materialize
+
 #: Top-level keys of a film document, in the API's order.
 FILM_KEYS = [
     "Title", "Year", "Rated", "Released", "Runtime", "Genre", "Director", "Writer",
@@ -111,12 +113,6 @@ def film_ratings(lookups: DataFrame) -> DataFrame:
                     text_at(F.col("r"), "$.Value").alias("value")))
 
 
-def _container_depth(doc: Column) -> Column:
-    """An upper bound of a document's nesting: the number of containers in its schema."""
-    schema = F.schema_of_variant(doc)
-    return F.size(F.split(schema, "<", -1)) - 1
-
-
 def flatten_documents(docs: DataFrame, id_col: str = "lookup_id",
                       doc_col: str = "doc") -> tuple[DataFrame, DataFrame]:
     """Flatten JSON objects into ``(id, flat_key, value)`` leaf rows.
@@ -131,14 +127,14 @@ def flatten_documents(docs: DataFrame, id_col: str = "lookup_id",
     (``id, flat_key, leaves``) instead.
 
     Each level is one ``explode`` of the containers found at the previous
-    level; the number of levels comes from one aggregate over the documents.
+    level, written to the scratch folder; levels follow until none holds a
+    container.
     """
     objects = docs.where(F.schema_of_variant(F.col(doc_col)).startswith("OBJECT"))
-    depth = objects.agg(F.max(_container_depth(F.col(doc_col)))).head()[0] or 0
     frontier = objects.select(F.col(id_col), F.lit(None).cast("string").alias("flat_key"),
                               F.col(doc_col).alias("value"))
     leaves = None
-    for _ in range(max(int(depth), 1)):
+    while leaves is None or not frontier.isEmpty():
         kind = F.schema_of_variant(F.col("value"))
         entries = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
@@ -154,6 +150,7 @@ def flatten_documents(docs: DataFrame, id_col: str = "lookup_id",
                             .otherwise(F.concat(F.col("flat_key"), F.lit("_"), F.col("c.k")))
                             .alias("flat_key"),
                             F.col("c.v").alias("value")))
+        expanded = materialize(expanded, "leaves")
         child_kind = F.schema_of_variant(F.col("value"))
         is_container = child_kind.startswith("OBJECT") | child_kind.startswith("ARRAY")
         level_leaves = expanded.where(~is_container).select(
