@@ -127,7 +127,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_tokens: bool = F
     ignored. The vocabulary file is read by the driver and sent to the workers.
     """
     spec = docs.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
-    digest = lambda s: sha256(s.encode()).hexdigest()
+    digest = lambda s: sha256(s.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(spec.value)

@@ -90,7 +90,7 @@ class Network:
     @classmethod
     def start(cls, sizes: np.ndarray, seed: int = 11) -> Network:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         bias = np.log((sizes + 1) / (sizes + 1).sum()).astype(np.float32)
         return cls([draw(CLASSES, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), draw(HIDDEN, CLASSES), bias])
 

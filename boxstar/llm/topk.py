@@ -114,7 +114,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     pairs = materialize(queries.join(rows, "length"), "blocks").repartition("length", "query_block", "row_block")
     result = "query_id long, vec_id long, score long"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = lambda scored: scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = lambda scored: scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     gathered = best(pairs.mapInPandas(_score(k, True), result))
     cutoffs = gathered.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
     known = (queries.select("length", "query_block", F.explode("query_ids").alias("query_id")).distinct()

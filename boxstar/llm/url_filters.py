@@ -66,7 +66,7 @@ def address(url: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """``(from_url, to_url)``: the first canonical link and the first immediate
     redirect that each page's HTML declares, resolved against the page's url."""
-    tag = lambda pattern: F.regexp_extract("html", pattern, 0)
+    tag = lambda pattern: F.regexp_extract("html", pattern, 0)
     canonical = F.regexp_extract(tag(r"(?i)<link\b[^>]*\bcanonical\b[^>]*>"),
                                  r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(tag(r"(?i)<meta\b[^>]*\brefresh\b[^>]*>"),
@@ -93,7 +93,7 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, s
     ``pages`` are ignored.
     """
     rule = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = lambda df: (df.withColumns({"host": host(F.col("url")), "path": path(F.col("url")),
+    judged = lambda df: (df.withColumns({"host": host(F.col("url")), "path": path(F.col("url")),
                                          "address": address(F.col("url"))}).withColumn("found", rule))
     own = judged(pages.select("page_id", "url"))
     ends = links.select(F.explode(F.array("from_url", "to_url")).alias("url"))
