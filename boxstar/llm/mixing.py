@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxstar.session import materialize
 from boxstar.sources.tables import read_table
 
+#: A source is large if it holds at least one part in this many of all text.
+LARGE_PARTS = 1000
+
 
 def uniform(*values: Column) -> Column:
     """A hash of the values as a double in [0, 1)."""
@@ -56,18 +60,27 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, flatten: flo
 
 
 def poisson_mix(docs: DataFrame, rates: DataFrame, seed: int = 17, copy_column: str | None = None) -> DataFrame:
-    """Repeat and shuffle ``docs`` by the ``rate`` of their ``source``.
+    """Repeat and shuffle ``docs`` by the ``rate`` of their ``source``, as :func:`source_rates` gives it.
 
     Returns the columns of ``docs``, and the number of the copy (from 1) if
     ``copy_column`` names a column for it. The draw depends on ``doc_id`` and
     ``text``: equal rows repeat equally often. Null sources form a source of
     their own; documents whose source has no rate, or a rate of 0, are left out.
+
+    Large sources, of which there are at most :data:`LARGE_PARTS`, are broadcast,
+    so their documents stay where they are; only the others meet in a shuffle.
     """
-    steps = rates.where("rate > 0").select(F.col("source").alias("of"), poisson_steps(F.col("rate")).alias("steps"))
+    sized = materialize(rates.select(F.col("source").alias("of"), "size", "rate"), "rates")
+    total = sized.agg(F.sum("size").alias("all_size"))
+    steps = (sized.join(F.broadcast(total)).where("rate > 0")  # one row
+             .select("of", poisson_steps(F.col("rate")).alias("steps"),
+                     (F.col("size") * LARGE_PARTS >= F.col("all_size")).alias("large")))
+    large, small = F.broadcast(steps.where("large")), steps.where("NOT large")
     packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source").alias("from"),
                          uniform(F.lit(seed), "doc_id", "text").alias("at"))
     copies = F.size(F.filter("steps", lambda p: p <= F.col("at")))
-    out = (packed.join(steps, packed["from"].eqNullSafe(steps["of"]))
+    same = F.col("from").eqNullSafe(F.col("of"))
+    out = (packed.join(large, same).union(packed.join(large, same, "left_anti").join(small, same))
            .withColumn("copies", copies).where("copies > 0")
            .select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
            .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy", "doc.text"))

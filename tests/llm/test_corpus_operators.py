@@ -135,6 +135,15 @@ def test_mixture_reaches_its_weights_and_repeats_exactly(spark, empty):
     assert mixing.poisson_mix(empty, mixing.source_rates(empty)).count() == 0
 
 
+def test_mixture_is_the_same_for_broadcast_and_shuffled_sources(spark, monkeypatch):
+    docs = frame(spark, [f"text {i}" for i in range(60)])
+    both = []
+    for parts in (1000, 3):
+        monkeypatch.setattr(mixing, "LARGE_PARTS", parts)
+        both.append(sorted(mixing.poisson_mix(docs, mixing.source_rates(docs)).collect(), key=str))
+    assert both[0] == both[1] and {r["source"] for r in both[0]} == {"s0", "s1", "s2", None}
+
+
 def test_likelihood_base_is_exact_and_the_network_beats_it(spark, empty):
     rng = random.Random(6)
     other = str.maketrans("aeiou", "öüäyj")
