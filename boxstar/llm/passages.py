@@ -8,12 +8,14 @@
    the order in both texts and pays for gaps. A Fenwick tree over positions in
    the earlier text gives each match its best predecessor.
 3. Chains are aligned word by word and extended at both ends while the texts
-   agree, which tolerates changed words. Long enough alignments are passages.
+   agree, which tolerates changed words. Chains that differ too much are cut
+   where they do. Long enough alignments are passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -98,35 +100,53 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
         n *= 4
 
 
+def agreement(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words agree between two neighbouring matches."""
+    n = min(len(a), len(b))
+    equal = a[:n] == b[:n]
+    if len(a) == len(b):
+        return int(equal.sum())
+    first = n if equal.all() else int(equal.argmin())  # words were put in or left out:
+    back = a[::-1][:n - first] == b[::-1][:n - first]  # what agrees from the start and from the end
+    return first + (len(back) if back.all() else int(back.argmin()))
+
+
 def align(chain: list[tuple[int, int]], a: np.ndarray, b: np.ndarray) -> tuple[Passage, int]:
     """The passage around a chain and how many of its words are equal."""
-    x0, y0 = x, y = chain[0]
-    same = 0
-    for nx, ny in [*chain[1:], chain[-1]]:
-        left, right = a[x:nx], b[y:ny]
-        n = min(len(left), len(right))
-        equal = left[:n] == right[:n]
-        if len(left) == len(right):
-            same += int(equal.sum())
-        else:  # words were put in or left out: what agrees from the start and from the end
-            first = n if equal.all() else int(equal.argmin())
-            back = left[::-1][:n - first] == right[::-1][:n - first]
-            same += first + (len(back) if back.all() else int(back.argmin()))
-        x, y = nx, ny
+    (x0, y0), (x, y) = chain[0], chain[-1]
+    same = sum(agreement(a[p:q], b[r:s]) for (p, r), (q, s) in pairwise(chain))
     more, equal = agreeing(a[x:], b[y:])
     less, equal_before = agreeing(a[:x0][::-1], b[:y0][::-1])
     return (x0 - less, x + more, y0 - less, y + more), same + equal + equal_before
 
 
+def alike_parts(chain: list[tuple[int, int]], a: np.ndarray, b: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The chain cut wherever too few words agree between two matches."""
+    parts = [chain[:1]]
+    for (p, r), (q, s) in pairwise(chain):
+        if agreement(a[p:q], b[r:s]) < IDENTITY * (q - p):
+            parts.append([])
+        parts[-1].append((q, s))
+    return parts
+
+
 def passages(points: list[tuple[int, int]], a: np.ndarray, b: np.ndarray, min_words: int) -> list[Passage]:
     """Passages of at least ``min_words`` words of ``a`` that ``b`` has too."""
     found: list[Passage] = []
-    for chain in chains(points):
+
+    def alike(chain: list[tuple[int, int]]) -> bool:
         if any(p[0] <= chain[0][0] < p[1] and p[0] < chain[-1][0] + SEED <= p[1] for p in found):
-            continue
+            return True
         passage, same = align(chain, a, b)
-        if passage[1] - passage[0] >= min_words and same >= IDENTITY * (passage[1] - passage[0]):
+        words = passage[1] - passage[0]
+        if same >= IDENTITY * words >= IDENTITY * min_words:
             found.append(passage)
+        return same >= IDENTITY * words
+
+    for chain in chains(points):
+        if not alike(chain):  # a much changed copy may still hold unchanged passages
+            for part in alike_parts(chain, a, b):
+                alike(part)
     return found
 
 

@@ -182,6 +182,18 @@ def test_repeated_passages_are_found_and_cut(spark, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_unchanged_passage_of_a_much_changed_copy_is_found(spark):
+    rng = random.Random(11)
+    words = sentence(rng, 1500).split()
+    changed = [w if 700 <= i < 780 or rng.random() < 0.9 else f"{w} {w}x {i}" if i % 2 else "" for i, w in enumerate(words)]
+    changed[200:600] = sentence(rng, 400).split()
+    changed = " ".join(changed).split()
+    kept = next(i for i in range(len(changed)) if changed[i:i + 80] == words[700:780])
+    found = passages.repeated_passages(frame(spark, [" ".join(words), " ".join(changed)])).collect()
+    assert any(r["start_word"] <= kept and kept + 80 <= r["end_word"] for r in found)
+    assert not any(r["start_word"] < 550 and r["end_word"] > 250 for r in found)
+
+
 def test_fingerprints_follow_the_edited_text(spark, empty):
     rng = random.Random(9)
     texts = [sentence(rng, 80) for _ in range(20)] + ODD
