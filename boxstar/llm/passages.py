@@ -39,17 +39,23 @@ DROP = 8
 Passage = tuple[int, int, int, int]  # start and end (exclusive) in the text and in the earlier text
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of the smallest run in every window."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and word positions of the smallest run in every window.
+
+    Where the text repeats itself at once, only the first of equal seeds is
+    returned; the third array marks it.
+    """
     runs = shingles(words, SEED) if len(words) >= SEED else words[:0]
     if not len(runs):
-        return runs, np.zeros(0, dtype=np.int64)
+        return runs, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
     width = min(WINDOW, len(runs))
     lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1)
     at = np.unique(lowest + np.arange(len(lowest)))
     near = np.flatnonzero((runs[at[1:]] == runs[at[:-1]]) & (np.diff(at) < width)) + 1
-    at = np.delete(at, near)  # one seed for each window of a run that repeats itself
-    return runs[at], at
+    repeats = np.zeros(len(at), dtype=bool)
+    repeats[near - 1] = True
+    at, repeats = np.delete(at, near), np.delete(repeats, near)
+    return runs[at], at, repeats
 
 
 def chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -155,10 +161,11 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
             found = [seeds(hashed_words(t)) for t in part.column(1).cast(pa.binary()).to_pylist()]
-            ids = np.repeat(np.array(part.column(0).to_pylist(), dtype=np.int64), [len(s) for s, _ in found])
+            ids = np.repeat(np.array(part.column(0).to_pylist(), dtype=np.int64), [len(s) for s, _, _ in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s for s, _ in found]).view(np.int64)), pa.array(ids),
-                 pa.array(np.concatenate([p for _, p in found]).astype(np.int32))], names=["seed", "doc", "at"])
+                [pa.array(np.concatenate([s for s, _, _ in found]).view(np.int64)), pa.array(ids),
+                 pa.array(np.concatenate([p for _, p, _ in found]).astype(np.int32)),
+                 pa.array(np.concatenate([r for _, _, r in found]))], names=["seed", "doc", "at", "repeats"])
 
 
 def _aligned(min_words: int):
@@ -189,13 +196,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     the same document; other columns are ignored.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    found = texts.mapInArrow(_seed_rows, "seed long, doc long, at int")
+    found = texts.mapInArrow(_seed_rows, "seed long, doc long, at int, repeats boolean")
     firsts = (found.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
               .where("first.doc < last").select("seed", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")))
     pairs = materialize(
         found.join(firsts, "seed").where("doc > first_doc").groupBy("doc", "first_doc")
-        .agg(F.collect_list(F.struct("at", "first_at")).alias("points"))  # at most the document's seeds
-        .where(F.size("points") >= 2), "matches")
+        .agg(F.collect_list(F.struct("at", "first_at")).alias("points"),  # at most the document's seeds
+             F.max("repeats").alias("repeats"))
+        .where("size(points) >= 2 OR repeats").drop("repeats"), "matches")  # one seed spans too few words
     first_texts = texts.toDF("first_doc", "first_text")
     return (pairs.join(texts.hint("merge"), "doc").join(first_texts.hint("merge"), "first_doc")
             .select("doc", "first_doc", "points", "text", "first_text")

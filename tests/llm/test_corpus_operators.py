@@ -194,6 +194,13 @@ def test_unchanged_passage_of_a_much_changed_copy_is_found(spark):
     assert not any(r["start_word"] < 550 and r["end_word"] > 250 for r in found)
 
 
+def test_passage_that_repeats_one_line_is_found(spark):
+    rng = random.Random(12)
+    line = (sentence(rng, 7) + "\n") * 12
+    found = passages.repeated_passages(frame(spark, [f"{sentence(rng, 90)} {line} {sentence(rng, 70)}" for _ in range(2)]))
+    assert [(r["start_word"], r["end_word"], r["first_start_word"]) for r in found.collect()] == [(90, 174, 90)]
+
+
 def test_fingerprints_follow_the_edited_text(spark, empty):
     rng = random.Random(9)
     texts = [sentence(rng, 80) for _ in range(20)] + ODD
