@@ -1,7 +1,7 @@
 """Film-metadata API responses: classification, staging and flattening.
 
-Bodies are parsed once with ``try_parse_json`` into Spark's VARIANT type, so
-every later step (type tests, field access, flattening) runs as built-in JVM
+Bodies are parsed with ``try_parse_json`` into Spark's VARIANT type, so every
+later step (type tests, field access, flattening) runs as built-in JVM
 expressions. A *staged film* is a lookup with HTTP status 200 whose body is a
 JSON object holding a string ``Title``.
 """
@@ -49,6 +49,18 @@ def text_at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def json_document(body: Column) -> Column:
+    """``body`` as a VARIANT, NULL unless the whole text is one JSON value.
+
+    The parser ignores what follows the first value, so the text is parsed as
+    an array's only element and as a field: text behind the value breaks one.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    alone = F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.when(alone & field.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+
+
 def parse_lookups(lookups: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``outcome`` and ``error`` to every lookup.
 
@@ -57,8 +69,7 @@ def parse_lookups(lookups: DataFrame) -> DataFrame:
     object), ``error_object`` (an object without a string Title) or ``film``.
     ``error`` is the body's string ``Error`` value, if any.
     """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = lookups.withColumn("doc", doc)
+    parsed = lookups.withColumn("doc", json_document(F.col("body")))
     kind = F.schema_of_variant(F.col("doc"))
     is_object = kind.startswith("OBJECT")
     title_kind = F.schema_of_variant(F.variant_get(F.col("doc"), "$.Title", "variant"))

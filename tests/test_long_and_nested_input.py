@@ -16,6 +16,16 @@ def test_long_quoted_fields_and_many_quotes_stage(spark):
     assert {r["line_no"] for r in csvlines.rejected_lines(lines).collect()} == {4, 5}
 
 
+def test_only_a_single_json_value_is_a_document(spark):
+    film = '{"Title":"A"}'
+    bodies = {film: "film", f" {film}\n": "film", f"{film} trailing": "unparsable", f"{film},{film}": "unparsable",
+              "1] , [2": "unparsable", '1,"w":2': "unparsable", '1} , {"w":2': "unparsable", "": "unparsable",
+              "null": "not_object", "[]": "not_object", "[1,2]": "not_object", '"x"': "not_object", "{}": "error_object"}
+    lookups = spark.createDataFrame([(i, "t", 200, b, ts(0)) for i, b in enumerate(bodies)], LOOKUP_DDL)
+    found = {r["body"]: r["outcome"] for r in parse_lookups(lookups).select("body", "outcome").collect()}
+    assert found == bodies
+
+
 def test_leaves_below_mixed_arrays_are_kept(spark):
     bodies = ['{"a":[1,{"b":2}]}', '{"R":[{"S":"x"},{"S":{"y":1}}]}']
     lookups = spark.createDataFrame([(i, "t", 200, b, ts(0)) for i, b in enumerate(bodies)], LOOKUP_DDL)
