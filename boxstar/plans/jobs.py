@@ -43,11 +43,11 @@ def _empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
-def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+def _input_signature(spark: SparkSession, data_dir: str, *inputs: str) -> tuple:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
-    for name in (src.DAILY_REVENUE, src.FILM_LOOKUPS):
+    for name in inputs:
         path = jvm.org.apache.hadoop.fs.Path(src.table_path(data_dir, name))
         fs = path.getFileSystem(conf)
         status = fs.getFileStatus(path)
@@ -59,16 +59,34 @@ def loaded_store(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse of a full load of ``data_dir``'s inputs (built once per
     session and unchanged inputs)."""
     ensure_checkpoint_dir(spark)
-    key = _input_signature(spark, data_dir)
+    key = _input_signature(spark, data_dir, src.DAILY_REVENUE, src.FILM_LOOKUPS)
     with _LOCK:
         if key not in _LOADED:
             wh = open_warehouse(spark, new_scratch_dir(spark, "warehouse"))
             load_warehouse(wh, src.daily_revenue(spark, data_dir),
                            src.film_lookups(spark, data_dir))
-            _LOADED[key] = wh
+            _LOADED[key] = _LOADED[_input_signature(spark, data_dir, src.FILM_LOOKUPS)] = wh
         return _LOADED[key]
 
 
+def film_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The movie, genre and people dimensions and their bridges, by name.
+
+    They come from the film lookups alone, so no revenue is read or needed. A
+    full load of the same lookups is used if the session has one.
+    """
+    ensure_checkpoint_dir(spark)
+    key = _input_signature(spark, data_dir, src.FILM_LOOKUPS)
+    with _LOCK:
+        if key not in _LOADED:
+            wh = open_warehouse(spark, new_scratch_dir(spark, "films"))
+            load_warehouse(wh, _empty(spark, TABLES["stg_revenues"]), src.film_lookups(spark, data_dir))
+            _LOADED[key] = wh
+        wh = _LOADED[key]
+    names = ["dim_movies", *(t for t, *_ in LIST_DIMENSIONS.values()), *(t for t, *_ in BRIDGES.values())]
+    return {name: wh.table(name) for name in names}
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables of :func:`loaded_store`, by name."""
     return warehouse_tables(loaded_store(spark, data_dir))
@@ -206,7 +224,7 @@ def top_movies_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's genre choices, ascending."""
-    return rankings.genre_options(loaded_warehouse(spark, data_dir))
+    return rankings.genre_options(film_tables(spark, data_dir))
 
 
 def ranking_requests_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +291,7 @@ def top_directors_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies carrying each pair of genres together."""
-    return reports.genre_cooccurrence(loaded_warehouse(spark, data_dir))
+    return reports.genre_cooccurrence(film_tables(spark, data_dir))
 
 
 def cumulative_revenue_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +321,7 @@ def revenue_milestone_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of actors who share a film row."""
-    tables = loaded_warehouse(spark, data_dir)
+    tables = film_tables(spark, data_dir)
     return graph.actor_components(tables["dim_actor"], tables["bridge_movie_actor"])
 
 
@@ -323,12 +341,12 @@ def orphan_revenue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles held by several movie rows."""
-    return quality.ambiguous_titles(loaded_warehouse(spark, data_dir)["dim_movies"])
+    return quality.ambiguous_titles(film_tables(spark, data_dir)["dim_movies"])
 
 
 def people_dot_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """People names of one role equal without dots and outer spaces."""
-    t = loaded_warehouse(spark, data_dir)
+    t = film_tables(spark, data_dir)
     return quality.people_dot_variants({
         "director": (t["dim_director"], "director_name"),
         "writer": (t["dim_writer"], "writer_name"),
@@ -506,7 +524,7 @@ def revenue_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_revenue_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged CSV records loaded into an empty fact, first in file order per id."""
     staged = _staged_csv(spark, data_dir).table(CSV_STAGE.name)
-    movies = loaded_warehouse(spark, data_dir)["dim_movies"]
+    movies = film_tables(spark, data_dir)["dim_movies"]
     distributors = new_distributors(staged, _empty(spark, TABLES["dim_distribution"]))
     fact, _ = load_revenue_fact(staged, movies, distributors, calendar(spark),
                                 _empty(spark, TABLES["fact_revenue"]),
