@@ -44,44 +44,66 @@ OUTCOMES = ["http_error", "unparsable", "not_object", "error_object", "film"]
 
 
 def text_at(doc: Column, path: str) -> Column:
-    """The value at a JSON path as text: strings decoded, numbers and booleans
-    as their JSON text, JSON null or a missing path as NULL."""
+    """The value at a path of a ``doc`` as text: strings decoded, numbers and
+    booleans as their JSON text, JSON null or a missing path as NULL."""
     return F.try_variant_get(doc, path, "string")
 
 
-def json_document(body: Column) -> Column:
-    """``body`` as a VARIANT, NULL unless the whole text is one JSON value.
+#: A number outside quotes, behind the text since the number before it. The
+#: possessive repeats walk over strings of any length without recursion.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
+#: Lets a JSON object repeat a key; its last value counts.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def json_documents(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``doc`` and ``typed``: ``body`` as VARIANTs, NULL unless the whole
+    text is one JSON value.
+
+    ``typed`` tells numbers from strings. ``doc`` holds every number as the text
+    that the body has for it (``7.0`` stays ``7.0``), which a parsed number loses.
     The parser ignores what follows the first value, so the text is parsed as
     an array's only element and as a field: text behind the value breaks one.
     """
-    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    alone = F.try_variant_get(element, "$[1]", "variant").isNull()
-    return F.when(alone & field.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+    conf = rows.sparkSession.conf
+    before = conf.get(_REPEATED_KEYS)
+    conf.set(_REPEATED_KEYS, "true")
+    try:
+        texts = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+        parsed = rows.select("*", F.try_parse_json(F.concat(F.lit("["), texts, F.lit("]"))).alias("__element"),
+                             F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).alias("__field"))
+    finally:
+        conf.set(_REPEATED_KEYS, before)
+    alone = (F.try_variant_get("__element", "$[1]", "variant").isNull()
+             & F.col("__element").isNotNull() & F.col("__field").isNotNull())
+    return (parsed.withColumn("doc", F.when(alone, F.try_variant_get("__element", "$[0]", "variant")))
+            .withColumn("typed", F.when(alone, F.try_variant_get("__field", "$.v", "variant")))
+            .drop("__element", "__field"))
 
 
 def parse_lookups(lookups: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``outcome`` and ``error`` to every lookup.
+    """Add ``doc`` (parsed body, numbers as text), ``outcome`` and ``error`` to every lookup.
 
     ``outcome`` is the first that applies: ``http_error`` (status not 200),
     ``unparsable`` (body null or not JSON), ``not_object`` (JSON but not an
     object), ``error_object`` (an object without a string Title) or ``film``.
     ``error`` is the body's string ``Error`` value, if any.
     """
-    parsed = lookups.withColumn("doc", json_document(F.col("body")))
-    kind = F.schema_of_variant(F.col("doc"))
-    is_object = kind.startswith("OBJECT")
-    title_kind = F.schema_of_variant(F.variant_get(F.col("doc"), "$.Title", "variant"))
-    error_kind = F.schema_of_variant(F.variant_get(F.col("doc"), "$.Error", "variant"))
+    parsed = json_documents(lookups)
+
+    def is_text(key: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("typed", f"$.{key}", "variant"))
+        return F.coalesce(kind == "STRING", F.lit(False))
+
+    is_object = F.schema_of_variant("typed").startswith("OBJECT")
     outcome = (F.when(F.col("status") != 200, "http_error")
-               .when(F.col("doc").isNull(), "unparsable")
+               .when(F.col("typed").isNull(), "unparsable")
                .when(~is_object, "not_object")
-               .when(F.coalesce(title_kind == "STRING", F.lit(False)), "film")
+               .when(is_text("Title"), "film")
                .otherwise("error_object"))
-    error = F.when(is_object & F.coalesce(error_kind == "STRING", F.lit(False)),
-                   F.variant_get(F.col("doc"), "$.Error", "string"))
-    return parsed.withColumn("outcome", outcome).withColumn("error", error)
+    error = F.when(is_object & is_text("Error"), F.variant_get("typed", "$.Error", "string"))
+    return parsed.withColumn("outcome", outcome).withColumn("error", error).drop("typed")
 
 
 def lookup_outcomes(lookups: DataFrame) -> DataFrame:

@@ -20,12 +20,21 @@ def test_only_a_single_json_value_is_a_document(spark):
     film = '{"Title":"A"}'
     bodies = {film: "film", f" {film}\n": "film", f"{film} trailing": "unparsable", f"{film},{film}": "unparsable",
               "1] , [2": "unparsable", '1,"w":2': "unparsable", '1} , {"w":2': "unparsable", "": "unparsable",
-              "null": "not_object", "[]": "not_object", "[1,2]": "not_object", '"x"': "not_object", "{}": "error_object"}
+              "null": "not_object", "[]": "not_object", "[1,2]": "not_object", '"x"': "not_object", "{}": "error_object", '{"Title":"A","Title":"B"}': "film", '{"Title":7}': "error_object", '{"Title":07}': "unparsable"}
     lookups = spark.createDataFrame([(i, "t", 200, b, ts(0)) for i, b in enumerate(bodies)], LOOKUP_DDL)
     found = {r["body"]: r["outcome"] for r in parse_lookups(lookups).select("body", "outcome").collect()}
     assert found == bodies
 
 
+def test_numbers_keep_their_text(spark):
+    body = '{"Title":"x 1.10 \\" 7.0","a":7.0,"b":[1.10,1e3,-2],"c":true,"d":null,"a_b":1,"e":1,"e":2}'
+    lookups = spark.createDataFrame([(1, "t", 200, body, ts(0))], LOOKUP_DDL)
+    leaves, _ = flatten_documents(parse_lookups(lookups).select("lookup_id", "doc"))
+    assert {r["flat_key"]: r["value"] for r in leaves.collect()} == {
+        "Title": 'x 1.10 " 7.0', "a": "7.0", "b_0": "1.10", "b_1": "1e3", "b_2": "-2", "c": "true", "d": None,
+        "a_b": "1", "e": "2"}
+
+
 def test_leaves_below_mixed_arrays_are_kept(spark):
     bodies = ['{"a":[1,{"b":2}]}', '{"R":[{"S":"x"},{"S":{"y":1}}]}']
     lookups = spark.createDataFrame([(i, "t", 200, b, ts(0)) for i, b in enumerate(bodies)], LOOKUP_DDL)
