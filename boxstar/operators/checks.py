@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from boxstar.functions.values import is_valid_id
 from boxstar.operators.facts import title_lookup
-from boxstar.operators.joins import lookup_join
 
 
 def batch_violations(spec, batch: DataFrame, stored: DataFrame | None,
@@ -134,8 +133,7 @@ def plain_load_duplicate_ids(revenue: DataFrame, movies: DataFrame,
     rows = (revenue.where(is_valid_id("id") & F.col("distributor").isNotNull())
             .select(F.lower("id").alias("revenue_id"), "date",
                     F.col("title").alias("__title_key")))
-    rows = lookup_join(rows, titles, ["__title_key"], "inner")
-    rows = lookup_join(rows, dates.select(F.col("full_date").alias("date")).distinct(),
-                       ["date"], "left_semi")
+    rows = rows.join(titles, "__title_key")
+    rows = rows.join(F.broadcast(dates.select(F.col("full_date").alias("date"))), "date", "left_semi")
     return (rows.groupBy("revenue_id").agg(F.sum("__films").alias("candidates"))
             .where(F.col("candidates") > 1))

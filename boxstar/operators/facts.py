@@ -12,9 +12,8 @@ matching only: dimension titles have no dots), ``no_film``,
 ``ambiguous_film``, ``outside_calendar``, ``null_distributor``
 (``unknown_distributor`` for a name missing from the dimension).
 
-Plan shape: the three key lookups are :func:`~boxstar.operators.joins.lookup_join`
-calls (broadcast when the lookup side is checked small, hot-key salting
-otherwise); choosing the row per id is a ``min(struct(...))`` aggregate, which
+Plan shape: the three key lookups are plain joins, which Spark broadcasts by the
+lookup's measured bytes and otherwise splits where a key is skewed; choosing the row per id is a ``min(struct(...))`` aggregate, which
 combines map-side, so an id repeated millions of times costs one row per
 partition before the shuffle.
 """
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 
 from boxstar.functions.text import fold
 from boxstar.functions.values import is_valid_id
-from boxstar.operators.joins import lookup_join
 
 #: Arrival order of raw revenue records and the tie rule after it.
 REVENUE_ORDER = ["received_at", "revenue", "theaters", "date", "title", "distributor"]
@@ -63,12 +61,11 @@ def resolve_revenue(revenue: DataFrame, movies: DataFrame, distributors: DataFra
     rows = (revenue.withColumn("revenue_id", F.lower("id"))
             .withColumn("__valid_id", is_valid_id("id"))
             .withColumn("__title_key", title_key))
-    rows = lookup_join(rows, titles, ["__title_key"], "left")
-    rows = lookup_join(rows, dates.select(F.col("full_date").alias("date"), "date_id"),
-                       ["date"], "left")
-    rows = lookup_join(rows, distributors.select(F.col("name").alias("distributor"),
-                                                 "distribution_id"),
-                       ["distributor"], "left")
+    rows = rows.join(titles, "__title_key", "left")
+    # The calendar's size is fixed by its range of years.
+    rows = rows.join(F.broadcast(dates.select(F.col("full_date").alias("date"), "date_id")), "date", "left")
+    rows = rows.join(distributors.select(F.col("name").alias("distributor"), "distribution_id"),
+                     "distributor", "left")
     dotted = F.col("title").contains(".") if title_match == "exact" else F.lit(False)
     reason = (F.when(~F.col("__valid_id"), "bad_id")
               .when(F.col("revenue").isNull(), "null_revenue")
@@ -82,16 +79,31 @@ def resolve_revenue(revenue: DataFrame, movies: DataFrame, distributors: DataFra
     return rows.withColumn("reason", reason).drop("__valid_id", "__title_key", "__films")
 
 
-def first_per_id(qualifying: DataFrame, order: Sequence[str]) -> DataFrame:
+def first_per_id(qualifying: DataFrame, order: Sequence[str],
+                 keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per ``revenue_id``: the first qualifying row in ``order``
-    (ascending, NULLs first)."""
-    payload = ["movie_id", "date_id", "distribution_id", "revenue", "theaters"]
+    (ascending, NULLs first), with the columns ``keep`` besides the fact's."""
+    payload = ["movie_id", "date_id", "distribution_id", "revenue", "theaters", *keep]
     ranked = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       *[F.col(c).alias(f"p_{c}") for c in payload])
     best = qualifying.groupBy("revenue_id").agg(F.min(ranked).alias("__best"))
     return best.select("revenue_id", *[F.col(f"__best.p_{c}").alias(c) for c in payload])
 
 
+def new_fact_rows(resolved: DataFrame, existing: DataFrame | None = None,
+                  order: Sequence[str] = REVENUE_ORDER) -> DataFrame:
+    """The fact rows of resolved revenue whose ids are not in ``existing`` yet."""
+    fresh = first_per_id(resolved.where(F.col("reason").isNull()), order)
+    if existing is not None:
+        fresh = fresh.join(existing.select("revenue_id"), "revenue_id", "left_anti")
+    return fresh.select(*FACT_COLUMNS)
+
+
+def rejected_rows(resolved: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The resolved rows that do not qualify: ``columns`` and ``reason``."""
+    return resolved.where(F.col("reason").isNotNull()).select(*columns, "reason")
+
+
 def load_revenue_fact(revenue: DataFrame, movies: DataFrame, distributors: DataFrame,
                       dates: DataFrame, existing: DataFrame | None = None,
                       order: Sequence[str] = REVENUE_ORDER,
@@ -103,11 +115,7 @@ def load_revenue_fact(revenue: DataFrame, movies: DataFrame, distributors: DataF
     non-qualifying input row with its ``reason``.
     """
     resolved = resolve_revenue(revenue, movies, distributors, dates, title_match)
-    fresh = first_per_id(resolved.where(F.col("reason").isNull()), order)
-    if existing is not None:
-        fresh = fresh.join(existing.select("revenue_id"), "revenue_id", "left_anti")
-    rejected = resolved.where(F.col("reason").isNotNull()).select(*revenue.columns, "reason")
-    return fresh.select(*FACT_COLUMNS), rejected
+    return new_fact_rows(resolved, existing, order), rejected_rows(resolved, revenue.columns)
 
 
 def unloaded_reasons(revenue: DataFrame, movies: DataFrame, distributors: DataFrame,
@@ -116,22 +124,20 @@ def unloaded_reasons(revenue: DataFrame, movies: DataFrame, distributors: DataFr
     """Rows that do not become fact rows, counted by first failing reason.
 
     Qualifying rows that are not the chosen row of their id are
-    ``superseded``. Their count and revenue are the qualifying totals minus
-    the loaded totals, so no per-row identity is needed for repeated rows.
+    ``superseded``. One pass sums the rows per reason, and per id where they
+    qualify; an id's superseded rows are its totals without the chosen row.
     """
     resolved = resolve_revenue(revenue, movies, distributors, dates, title_match)
-    rejected = (resolved.where(F.col("reason").isNotNull()).groupBy("reason")
-                .agg(F.count(F.lit(1)).alias("rows"),
-                     F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue")))
-    qualifying = resolved.where(F.col("reason").isNull())
-    loaded = first_per_id(qualifying, order)
-    q_tot = qualifying.agg(F.count(F.lit(1)).alias("q_rows"),
-                           F.coalesce(F.sum("revenue"), F.lit(0)).alias("q_rev"))
-    l_tot = loaded.agg(F.count(F.lit(1)).alias("l_rows"),
-                       F.coalesce(F.sum("revenue"), F.lit(0)).alias("l_rev"))
-    superseded = (q_tot.crossJoin(l_tot)
-                  .select(F.lit("superseded").alias("reason"),
-                          (F.col("q_rows") - F.col("l_rows")).alias("rows"),
-                          (F.col("q_rev") - F.col("l_rev")).cast("long").alias("revenue"))
-                  .where(F.col("rows") > 0))
-    return rejected.unionByName(superseded)
+    loads = F.col("reason").isNull()
+    chosen = F.min(F.when(loads, F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                                          F.col("revenue").alias("revenue"))))
+    per_id = (resolved.groupBy("reason", F.when(loads, F.col("revenue_id")).alias("revenue_id"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
+                   chosen.alias("chosen")))
+    left = F.when(loads, 1).otherwise(0)
+    return (per_id.select(F.coalesce("reason", F.lit("superseded")).alias("reason"),
+                          (F.col("rows") - left).alias("rows"),
+                          (F.coalesce("revenue", F.lit(0))
+                           - F.when(loads, F.col("chosen.revenue")).otherwise(0)).alias("revenue"))
+            .groupBy("reason").agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+            .where(F.col("rows") > 0))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from boxstar.functions.text import clean, fold, split_list
 from boxstar.functions.values import is_valid_id, utc_date
 from boxstar.operators.dimensions import CALENDAR_END, CALENDAR_START, list_member
-from boxstar.operators.joins import lookup_join
 from boxstar.sources.tables import REVENUE_COLUMNS
 
 _WHITE = r"^[\s\p{Zs}]+|[\s\p{Zs}]+\z"
@@ -124,9 +123,9 @@ def title_match_audit(revenue: DataFrame, movies: DataFrame) -> DataFrame:
     exact = movies.groupBy("title").agg(F.count(F.lit(1)).cast("int").alias("exact_films"))
     folded = (movies.groupBy(fold("title").alias("__fold"))
               .agg(F.count(F.lit(1)).cast("int").alias("folded_films")))
-    out = (lookup_join(per_title, exact, ["title"], "left")
+    out = (per_title.join(exact, "title", "left")
            .withColumn("__fold", fold("title")))
-    out = lookup_join(out, folded, ["__fold"], "left")
+    out = out.join(folded, "__fold", "left")
     return out.select("title", F.coalesce("exact_films", F.lit(0)).alias("exact_films"),
                       F.coalesce("folded_films", F.lit(0)).alias("folded_films"), "rows")
 

@@ -9,10 +9,12 @@ their size is bounded by the calendar's range rather than by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxstar.operators.joins import lookup_join
+from boxstar.functions.text import nodot
+from boxstar.operators.dimensions import MOVIE_COLUMNS
+from boxstar.operators.keys import assign_dense_keys
 from boxstar.operators.rankings import dated_fact, movie_genres, top_k_per_group
 
 Tables = dict[str, DataFrame]
@@ -36,7 +38,7 @@ def revenue_by_distributor_year(tables: Tables) -> DataFrame:
     """Fact revenue and rows per distributor name and calendar year."""
     per = (_with_calendar(tables).groupBy("distribution_id", "year")
            .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows")))
-    return (lookup_join(per, _distributors(tables), ["distribution_id"])
+    return (per.join(_distributors(tables), "distribution_id")
             .select("distributor", "year", "revenue", "rows"))
 
 
@@ -49,7 +51,7 @@ def distributor_share_by_year(tables: Tables) -> DataFrame:
     shared = per.join(F.broadcast(totals), "year")
     share = F.when(F.col("year_total") != 0,
                    F.col("revenue").cast("double") / F.col("year_total").cast("double"))
-    return (lookup_join(shared, _distributors(tables), ["distribution_id"])
+    return (shared.join(_distributors(tables), "distribution_id")
             .select("distributor", "year", "revenue", share.alias("share")))
 
 
@@ -117,6 +119,79 @@ def top_movies_per_year(tables: Tables, k: int = 3) -> DataFrame:
                          F.col("revenue").alias("total_revenue"))
 
 
+def distributor_title_leaderboard(tables: Tables, k: int = 10) -> DataFrame:
+    """The ``k`` highest-earning titles of each distributor and calendar year."""
+    totals = _per_title(_with_calendar(tables), tables, ["distribution_id", "year"])
+    ranked = top_k_per_group(totals, ["distribution_id", "year"],
+                             [F.col("revenue").desc(), F.col("title").asc()], k)
+    return (ranked.join(_distributors(tables), "distribution_id")
+            .select("distributor", "year", F.col("rank").cast("int"), "title",
+                    F.col("revenue").alias("total_revenue")))
+
+
+def weekend_chart(tables: Tables) -> DataFrame:
+    """Every title's rank and revenue per weekend (Friday to Sunday), beside the
+    weekend before: its rank then, and the change as a share of its revenue then
+    (NULL unless that was above 0).
+
+    All titles of all weekends are numbered in one parallel sort; a rank is the
+    distance from the weekend's first number.
+    """
+    weekday = F.dayofweek("full_date")
+    days = (_with_calendar(tables).where(weekday.isin(6, 7, 1))
+            .withColumn("weekend", F.date_sub("full_date", (weekday + 1) % 7)))
+    numbered = assign_dense_keys(_per_title(days, tables, ["weekend"]),
+                                 [F.col("weekend"), F.col("revenue").desc(), F.col("title")],
+                                 "number", key_type="bigint")
+    # One row per weekend of the calendar.
+    first = F.broadcast(numbered.groupBy("weekend").agg(F.min("number").alias("first")))
+    chart = numbered.join(first, "weekend").select(
+        "weekend", "title", (F.col("number") - F.col("first") + 1).cast("int").alias("rank"), "revenue")
+    before = chart.select(F.date_add("weekend", 7).alias("weekend"), "title",
+                          F.col("rank").alias("previous_rank"), F.col("revenue").alias("earlier"))
+    change = (F.col("revenue") - F.col("earlier")).cast("double") / F.col("earlier")
+    return (chart.join(before, ["weekend", "title"], "left")
+            .select("weekend", "title", "rank", "revenue", "previous_rank",
+                    F.when(F.col("earlier") > 0, change).alias("change")))
+
+
+def genre_options_with_counts(tables: Tables) -> DataFrame:
+    """Every genre name, ascending, with its films and their fact rows (0 where none)."""
+    per_movie = tables["fact_revenue"].groupBy("movie_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_genre = (tables["bridge_movie_genre"].join(per_movie, "movie_id", "left").groupBy("genre_id")
+                 .agg(F.count(F.lit(1)).alias("films"), F.sum("rows").alias("fact_rows")))
+    return (tables["dim_genre"].join(per_genre, "genre_id", "left")
+            .select("genre_name", F.coalesce("films", F.lit(0)).alias("films"),
+                    F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"))
+            .orderBy("genre_name"))
+
+
+def reported_gross_reconciliation(tables: Tables, films: DataFrame) -> DataFrame:
+    """Each movie's gross as its latest film document reports it, the revenue
+    loaded for it, and the loaded share.
+
+    ``films`` are film staging rows with ``fetched_at``. A gross that is not
+    written like ``$37,762,677`` is NULL.
+    """
+    def version(title: Column) -> Column:
+        # NULLs compare equal, as they do where the dimension is loaded.
+        return F.struct(*[F.coalesce(c, F.lit("\0")).alias(name)
+                          for name, c in zip(MOVIE_COLUMNS, [title, *map(F.col, MOVIE_COLUMNS[1:])])]).alias("film")
+
+    latest = F.max(F.struct("fetched_at", "lookup_id", "BoxOffice"))["BoxOffice"]
+    reported = (films.select(version(nodot("Title")), "fetched_at", "lookup_id", "BoxOffice")
+                .groupBy("film").agg(latest.alias("text")))
+    gross = F.when(F.col("text").rlike(r"^\$,*[0-9][0-9,]*\z"),
+                   F.regexp_replace("text", "[$,]", "").try_cast("bigint"))
+    loaded = tables["fact_revenue"].groupBy("movie_id").agg(F.sum("revenue").alias("loaded"))
+    movies = tables["dim_movies"].select("movie_id", "title", version(F.col("title")))
+    joined = (movies.join(reported, "film", "left").join(loaded, "movie_id", "left")
+              .select("movie_id", "title", gross.alias("reported_gross"),
+                      F.coalesce("loaded", F.lit(0)).alias("loaded_revenue")))
+    return joined.withColumn("coverage", F.when(
+        F.col("reported_gross") != 0, F.col("loaded_revenue").cast("double") / F.col("reported_gross")))
+
+
 def daily_top_movies(tables: Tables, k: int = 3) -> DataFrame:
     """The ``k`` highest-earning titles of each fact day (films sharing a title merge)."""
     totals = _per_title(tables["fact_revenue"], tables, ["date_id"])

@@ -16,18 +16,20 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxstar.operators import approx, checks, forecast, graph, quality, rankings, reports, titles
+from boxstar.operators import (
+    approx, checks, corrections, forecast, graph, quality, rankings, reports, titles,
+)
 from boxstar.operators import lookups as history
 from boxstar.operators.bridges import BRIDGES, new_bridge_rows
 from boxstar.operators.dimensions import (
     LIST_DIMENSIONS, calendar, new_distributors, new_list_members, new_movies,
 )
-from boxstar.operators.facts import load_revenue_fact, unloaded_reasons
+from boxstar.operators.facts import load_revenue_fact, resolve_revenue, unloaded_reasons
 from boxstar.plans.load import load_warehouse, table_counts, warehouse_tables
 from boxstar.plans.storage import (
     TABLES, LoadInterrupted, TableSpec, Warehouse, open_warehouse,
 )
-from boxstar.session import ensure_checkpoint_dir, new_scratch_dir
+from boxstar.session import ensure_checkpoint_dir, materialize, new_scratch_dir
 from boxstar.sources import csvlines
 from boxstar.sources import lookups as lookups_src
 from boxstar.sources import tables as src
@@ -94,7 +96,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film staging rows of ``data_dir``'s lookups, materialised once per call."""
-    return stage_films(src.film_lookups(spark, data_dir)).checkpoint(eager=True)
+    return materialize(stage_films(src.film_lookups(spark, data_dir)), "films")
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int], label: str) -> DataFrame:
@@ -227,6 +229,11 @@ def genre_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.genre_options(film_tables(spark, data_dir))
 
 
+def genre_options_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's genre choices with their films and fact rows, ascending."""
+    return reports.genre_options_with_counts(loaded_warehouse(spark, data_dir))
+
+
 def ranking_requests_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored dashboard selection answered with its top-ten ranking."""
     return rankings.answer_requests(loaded_warehouse(spark, data_dir),
@@ -299,6 +306,22 @@ def cumulative_revenue_by_movie(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.cumulative_revenue_by_movie(loaded_warehouse(spark, data_dir))
 
 
+def distributor_title_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-earning titles of each distributor and year."""
+    return reports.distributor_title_leaderboard(loaded_warehouse(spark, data_dir))
+
+
+def weekend_box_office_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's rank and revenue per weekend, beside the weekend before."""
+    return reports.weekend_chart(loaded_warehouse(spark, data_dir))
+
+
+def reported_gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's reported gross beside the revenue loaded for it."""
+    films = stage_films(src.film_lookups(spark, data_dir), keep=("fetched_at",))
+    return reports.reported_gross_reconciliation(loaded_warehouse(spark, data_dir), films)
+
+
 def daily_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-earning titles of each day."""
     return reports.daily_top_movies(loaded_warehouse(spark, data_dir))
@@ -328,7 +351,7 @@ def actor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFr
 def opening_week_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted first-week revenue of every movie from attributes and early days."""
     tables = loaded_warehouse(spark, data_dir)
-    features = forecast.opening_features(tables, tables["stg_movies"]).checkpoint(eager=True)
+    features = materialize(forecast.opening_features(tables, tables["stg_movies"]), "openings")
     return forecast.forecast(forecast.fit_forecast(features), features)
 
 
@@ -406,6 +429,40 @@ def unloaded_revenue_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
                             t["dim_distribution"], t["dim_date"])
 
 
+# -- revenue that the insert-only fact leaves out ------------------------------------
+
+VERSIONS = TableSpec("revenue_versions", "revenue_id string, version int, movie_id int, date_id int, "
+                     "distribution_id int, revenue bigint, theaters int, valid_from timestamp, "
+                     "valid_to timestamp", key=("revenue_id", "version"), kind="staging")
+CORRECTED = TableSpec("corrected_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",),
+                      kind="staging")
+
+
+def _resolved(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    return resolve_revenue(src.daily_revenue(spark, data_dir), tables["dim_movies"],
+                           tables["dim_distribution"], tables["dim_date"])
+
+
+def revenue_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restated version of each revenue record, stored beside a corrected
+    fact with the latest figures; both are replaced, so a rerun adds nothing."""
+    wh = loaded_store(spark, data_dir)
+    wh.extra_tables.update({VERSIONS.name: VERSIONS, CORRECTED.name: CORRECTED})
+    wh.replace(VERSIONS.name, corrections.revenue_versions(
+        _resolved(spark, data_dir, warehouse_tables(wh))))
+    versions = wh.table(VERSIONS.name)
+    wh.replace(CORRECTED.name, corrections.latest_versions(versions))
+    return versions
+
+
+def shared_title_revenue_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue blocked by titles that several films share, given to one of them."""
+    tables = loaded_warehouse(spark, data_dir)
+    films = stage_films(src.film_lookups(spark, data_dir), keep=("fetched_at",))
+    return corrections.recover_shared_titles(_resolved(spark, data_dir, tables), tables["fact_revenue"],
+                                             corrections.released_films(films))
+
+
 # -- film documents ------------------------------------------------------------------
 
 def stage_film_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,19 +472,27 @@ def stage_film_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("stg_movies")
 
 
+def _flattened(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    docs = lookups_src.parse_lookups(src.film_lookups(spark, data_dir)).where(
+        F.col("doc").isNotNull()).select("lookup_id", "doc")
+    return lookups_src.flatten_documents(materialize(docs, "documents"))
+
+
 def flatten_film_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON object body flattened to key and value rows."""
-    docs = lookups_src.parse_lookups(src.film_lookups(spark, data_dir)).where(
-        F.col("doc").isNotNull()).select("lookup_id", "doc").checkpoint(eager=True)
-    leaves, _ = lookups_src.flatten_documents(docs)
-    return leaves
+    return _flattened(spark, data_dir)[0]
+
+
+def film_json_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat keys that several leaves of one body produce; such bodies give no
+    rows in :func:`flatten_film_json`."""
+    return _flattened(spark, data_dir)[1]
 
 
 def film_lookup_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened keys of staged films with no staging column."""
-    docs = lookups_src.staged_documents(src.film_lookups(spark, data_dir)).select(
-        "lookup_id", "doc").checkpoint(eager=True)
-    leaves, _ = lookups_src.flatten_documents(docs)
+    docs = lookups_src.staged_documents(src.film_lookups(spark, data_dir)).select("lookup_id", "doc")
+    leaves, _ = lookups_src.flatten_documents(materialize(docs, "documents"))
     known = spark.createDataFrame([(c,) for c in lookups_src.STAGING_COLUMNS], "flat_key string")
     return (leaves.join(F.broadcast(known), "flat_key", "left_anti")
             .select("lookup_id", "flat_key").distinct())
@@ -539,7 +604,7 @@ DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _before(df: DataFrame, column: str, cutoff: dt.datetime) -> DataFrame:
-    return df.where(F.col(column) < F.timestamp_seconds(F.lit(int(cutoff.timestamp()))))
+    return df.where(F.col(column) < F.lit(cutoff))
 
 
 def revenue_fact_as_of(spark: SparkSession, data_dir: str,
@@ -547,7 +612,7 @@ def revenue_fact_as_of(spark: SparkSession, data_dir: str,
     """The fact as it stood at ``cutoff``: built from rows received before it."""
     revenue = _before(src.daily_revenue(spark, data_dir), "received_at", cutoff)
     films = stage_films(_before(src.film_lookups(spark, data_dir), "fetched_at", cutoff))
-    films = films.checkpoint(eager=True)
+    films = materialize(films, "films")
     movies = new_movies(films, _empty(spark, TABLES["dim_movies"]))
     distributors = new_distributors(revenue, _empty(spark, TABLES["dim_distribution"]))
     fact, _ = load_revenue_fact(revenue, movies, distributors, calendar(spark),

@@ -28,8 +28,9 @@ from boxstar.operators.dimensions import (
     CALENDAR_END, CALENDAR_START, LIST_DIMENSIONS, calendar, new_distributors,
     new_list_members, new_movies,
 )
-from boxstar.operators.facts import REVENUE_ORDER, load_revenue_fact
+from boxstar.operators.facts import new_fact_rows, rejected_rows, resolve_revenue
 from boxstar.plans.storage import WAREHOUSE_TABLES, Warehouse
+from boxstar.session import materialize
 from boxstar.sources.lookups import stage_films
 from boxstar.sources.tables import REVENUE_COLUMNS
 
@@ -87,11 +88,14 @@ def load_warehouse(wh: Warehouse, revenue: DataFrame, lookups: DataFrame | None
     added.update(_run_stage(dimension_steps, parallel))
 
     def fact() -> int:
-        fact_rows, rejected = load_revenue_fact(
+        resolved = materialize(resolve_revenue(
             stg_rev, wh.table("dim_movies"), wh.table("dim_distribution"), wh.table("dim_date"),
-            wh.table("fact_revenue"), order=REVENUE_ORDER, title_match=title_match)
-        rows = wh.append("fact_revenue", fact_rows)
-        wh.replace("quarantine_revenue", rejected)
+            title_match), "resolved")
+        # Files that each hold a narrow range of dates let a year filter skip the others.
+        by_date = (new_fact_rows(resolved, wh.table("fact_revenue"))
+                   .repartitionByRange("date_id", "revenue_id").sortWithinPartitions("date_id"))
+        rows = wh.append("fact_revenue", by_date)
+        wh.replace("quarantine_revenue", rejected_rows(resolved, stg_rev.columns))
         return rows
 
     def bridge(attribute: str, table: str) -> Callable[[], int]:

@@ -211,17 +211,26 @@ class Warehouse:
         return self.spark.sql(query, args=args) if args else self.spark.sql(query)
 
     # -- writing ---------------------------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> int:
-        """Append ``df``'s rows all-or-nothing; returns the rows added."""
-        return self._commit(name, df, "append")
+    def append(self, name: str, df: DataFrame, number: int | None = None) -> int:
+        """Append ``df``'s rows all-or-nothing; returns the rows added.
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Replace the table's rows all-or-nothing; returns the rows written."""
-        return self._commit(name, df, "replace")
+        Numbered appends (a stream's micro-batches, from 0) are added once: if
+        the table holds the number already, nothing is written.
+        """
+        return self._commit(name, df, "append", number)
+
+    def replace(self, name: str, df: DataFrame, fill_missing: bool = False) -> int:
+        """Replace the table's rows all-or-nothing; returns the rows written.
 
-    def _commit(self, name: str, df: DataFrame, mode: str) -> int:
+        Columns bind by name. With ``fill_missing``, those that ``df`` lacks become NULL.
+        """
+        return self._commit(name, align(df, self.spec(name), fill_missing), "replace")
+
+    def _commit(self, name: str, df: DataFrame, mode: str, number: int | None = None) -> int:
         spec = self.spec(name)
         fs = self._fs()
+        if number is not None and fs.exists(self._path(name, f"batch-{number:08d}-{mode}")):
+            return 0
         fs.mkdirs(self._path(name))
         pending_name = f"_pending-{uuid.uuid4().hex}"
         pending_path = self._path(name, pending_name).toString()
@@ -237,7 +246,7 @@ class Warehouse:
         if rows == 0 and mode == "append":
             fs.delete(self._path(name, pending_name), True)
             return 0
-        seq = max([s for s, _, _ in self._batches(name)], default=0) + 1
+        seq = max([s for s, _, _ in self._batches(name)], default=0) + 1 if number is None else number
         target = self._path(name, f"batch-{seq:08d}-{mode}")
         if not fs.rename(self._path(name, pending_name), target):
             raise RuntimeError(f"could not commit a batch of {name}")

@@ -3,9 +3,9 @@
 Each stream runs with a checkpoint location below the scratch root, so a
 restarted query resumes after the last committed micro-batch. A micro-batch
 that was written but not yet marked committed is replayed after a restart;
-every sink here is idempotent (it appends only keys it does not hold yet, or
-merges with a maximum), so a replay adds nothing. Writes go through the
-all-or-nothing batches of :class:`~boxstar.plans.storage.Warehouse`.
+its rows are stored under its number, so a replay finds them and adds nothing.
+Writes go through the all-or-nothing batches of
+:class:`~boxstar.plans.storage.Warehouse`.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def stream_store(spark: SparkSession, root: str, specs: list[TableSpec],
     """A warehouse folder holding a stream's own tables; ``parents`` are the
     tables its rows refer to."""
     wh = Warehouse(spark, root, extra_tables={s.name: s for s in specs},
-                   parent_tables=dict(parents or {}))
+                   parent_tables=dict(parents or {}), verify_stored_keys=False)
     wh.create()
     return wh
 
@@ -45,6 +45,16 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
         raise query.exception()
 
 
+def append_batches(spark: SparkSession, stream: DataFrame, spec: TableSpec,
+                   reduce: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Append ``reduce(batch)`` of every micro-batch to ``spec``'s table below
+    ``root``; return all rows appended so far."""
+    store = stream_store(spark, f"{root}/tables", [spec])
+    run_to_end(stream, lambda batch, number: store.append(spec.name, reduce(batch), number),
+               f"{root}/checkpoint")
+    return store.table(spec.name)
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """A Parquet dataset read as a stream of arriving files.

@@ -7,11 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boxstar.operators import approx, graph
-from boxstar.operators.joins import lookup_join
+from boxstar.operators.dimensions import calendar
+from boxstar.operators.facts import resolve_revenue
 from boxstar.operators.keys import assign_dense_keys
 from boxstar.sources import csvlines
 from boxstar.sources.lookups import flatten_documents, lookup_outcomes, parse_lookups, stage_films
 from boxstar.functions.text import clean, fold, split_list
+from tests.builders import revenue, rid, ts
 
 
 def test_dense_keys_match_a_global_row_number_on_skewed_values(spark):
@@ -24,17 +26,21 @@ def test_dense_keys_match_a_global_row_number_on_skewed_values(spark):
         expected.select("k", "title").collect(), key=lambda r: r["k"])
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
+def test_hot_and_null_keys_resolve_like_any_other(spark):
     rng = random.Random(7)
-    big = spark.createDataFrame(
-        [(i, "hot" if rng.random() < 0.4 else f"k{rng.randint(0, 50)}") for i in range(4000)],
-        "id long, key string")
-    small = spark.createDataFrame([(f"k{i}", i) for i in range(40)] + [("hot", -1)],
-                                  "key string, v int")
-    salted = lookup_join(big, small, ["key"], "left", broadcast_rows=10, salts=8)
-    plain = big.join(small, "key", "left")
-    assert sorted(salted.select("id", "key", "v").collect()) == sorted(
-        plain.select("id", "key", "v").collect())
+    titles = ["hot" if rng.random() < 0.4 else rng.choice([None, "a", "b", "twice", "none", "do.t"]) for _ in range(2000)]
+    rows = revenue(spark, [(rid(i), dt.date(2024, 1, 1), t, 1, 1, rng.choice(["D", None]), ts(0))
+                           for i, t in enumerate(titles)])
+    movies = spark.createDataFrame([(1, "hot"), (2, "a"), (3, "b"), (4, "twice"), (5, "twice"), (6, None)],
+                                   "movie_id int, title string")
+    names = spark.createDataFrame([(1, "D")], "distribution_id int, name string")
+    found = resolve_revenue(rows, movies, names, calendar(spark)).collect()
+    ids = {"hot": 1, "a": 2, "b": 3}
+    reasons = {None: "null_title", "twice": "ambiguous_film", "none": "no_film", "do.t": "dotted_title"}
+    assert len(found) == 2000
+    for r in found:
+        assert r["reason"] == reasons.get(r["title"], None if r["distributor"] else "null_distributor")
+        assert r["title"] not in ids or r["movie_id"] == ids[r["title"]]
 
 
 def test_text_cleaning(spark):

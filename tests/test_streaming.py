@@ -67,3 +67,22 @@ def test_daily_totals_and_distributors_survive_restart(spark, scratch):
     order = sorted({(min(r[-1] for r in rows if r[5] == d), d) for d in {r[5] for r in rows} if d})
     assert [(r["distribution_id"], r["name"]) for r in dists.orderBy("distribution_id").collect()] \
         == [(i + 1, name) for i, (_, name) in enumerate(order)]
+
+
+def test_streams_do_not_depend_on_the_order_of_files(spark, scratch):
+    movies = spark.createDataFrame([(1, "Alpha")], "movie_id int, title string")
+    # One record in two versions, the later one in the file that is read first.
+    late = [(rid(1), D(2024, 1, 1), "Alpha", 100, 1, "South", ts(3))]
+    early = [(rid(1), D(2024, 1, 1), "Alpha", 50, 1, "North", ts(1))]
+    folder = scratch("in")
+    for rows in (late, early):
+        revenue(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    schema = spark.createDataFrame([], REVENUE_DDL).schema
+    arriving = lambda: read_stream(spark, folder, schema, files_per_batch=1)
+    names = new_distributors(revenue(spark, late + early), spark.createDataFrame(
+        [], TABLES["dim_distribution"].schema)).checkpoint()
+    dims = {"dim_movies": movies, "dim_date": calendar(spark), "dim_distribution": names}
+    assert [r["revenue"] for r in streams.append_fact(spark, arriving(), dims, scratch()).collect()] == [50]
+    assert [r["revenue"] for r in streams.daily_totals(spark, arriving(), scratch()).collect()] == [50]
+    assert {(r[0], r[1]) for r in streams.grow_distributors(spark, arriving(), scratch()).collect()} == {
+        (1, "North"), (2, "South")}
