@@ -1,9 +1,13 @@
 """Repeated passages across documents, found by collinear chaining.
 
-1. Hashed runs of :data:`SEED` words, one per window, are the seeds. Each
-   occurrence is matched with the seed's first occurrence in the corpus (the
-   smallest document), so a passage that a thousand documents share gives a
-   thousand rows, not a million pairs.
+1. Hashed runs of :data:`SEED` words, at least one per window, are the seeds.
+   Each occurrence is matched with the seed's first occurrence in the corpus
+   (the smallest document), so a passage that a thousand documents share gives
+   a thousand rows, not a million pairs. Runs nearly as long as a passage are
+   matched in the same way: parts of a passage may have earlier homes of their
+   own, and only the long runs then lead to the document that has it all.
+   Short runs also meet by chance, so a pair of documents counts only if the
+   words beside one of its matches agree too, some changed words allowed.
 2. A document's matches with one earlier document are chained: a chain keeps
    the order in both texts and pays for gaps. A Fenwick tree over positions in
    the earlier text gives each match its best predecessor.
@@ -23,39 +27,72 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxstar.llm.words import as_bytes, hashed_words, shingles, word_spans
+from boxstar.llm.words import as_bytes, hashed_words, long_shingles, word_spans
 from boxstar.session import materialize
 from boxstar.sources.tables import read_table
 
 #: Words of a seed, and the number of neighbouring runs of which one is kept.
-SEED, WINDOW = 8, 16
+SEED, WINDOW = 5, 8
+#: The same number for long runs, which are shorter than a passage by it.
+LONG_WINDOW = 16
+#: Words compared on each side of a match, and how many of their bits may differ on one.
+BESIDE, MAY_DIFFER = 16, 3
+#: Characters of text whose runs are matched in one task, about, and runs sent together.
+TASK_CHARS, SENT_RUNS = 16_000_000, 1_000_000
 #: Cost of each skipped word in a chain.
 GAP_COST = 0.1
 #: Share of words that must agree in a passage.
 IDENTITY = 0.8
 #: How far an alignment may fall behind its best point before it ends.
-DROP = 8
+DROP = 12
 
 Passage = tuple[int, int, int, int]  # start and end (exclusive) in the text and in the earlier text
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and word positions of the smallest run in every window.
+#: A run's hash (odd for long runs), its document and position, and the words beside it.
+RUN = np.dtype([("hash", "u8"), ("doc", "i8"), ("at", "i4"), ("beside", "u4")])
 
-    Where the text repeats itself at once, only the first of equal seeds is
-    returned; the third array marks it.
+
+def chosen(runs: np.ndarray, window: int) -> np.ndarray:
+    """Positions of the smallest run in every window.
+
+    Where the text repeats itself at once, only the first of equal runs counts.
     """
-    runs = shingles(words, SEED) if len(words) >= SEED else words[:0]
     if not len(runs):
-        return runs, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=bool)
-    width = min(WINDOW, len(runs))
+        return np.zeros(0, dtype=np.int64)
+    width = min(window, len(runs))
     lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(axis=1)
-    at = np.unique(lowest + np.arange(len(lowest)))
+    at = np.flatnonzero(np.bincount(lowest + np.arange(len(lowest))))
     near = np.flatnonzero((runs[at[1:]] == runs[at[:-1]]) & (np.diff(at) < width)) + 1
-    repeats = np.zeros(len(at), dtype=bool)
-    repeats[near - 1] = True
-    at, repeats = np.delete(at, near), np.delete(repeats, near)
-    return runs[at], at, repeats
+    return np.delete(at, near)
+
+
+def beside(words: np.ndarray) -> np.ndarray:
+    """For each seed's position, a bit of each of the :data:`BESIDE` words before and after it."""
+    bits = np.zeros(len(words) + 2 * BESIDE, dtype=np.uint32)
+    bits[BESIDE:-BESIDE] = words & np.uint64(1)
+    width = 1
+    while width < BESIDE:
+        bits = (bits[:-width] << np.uint32(width)) | bits[width:]
+        width *= 2
+    n = len(words) - SEED + 1
+    return (bits[:n] << np.uint32(BESIDE)) | bits[BESIDE + SEED:][:n]
+
+
+def runs_of(doc: int, words: np.ndarray, min_words: int) -> np.ndarray:
+    """The runs by which a text is matched, as :data:`RUN` records."""
+    if len(words) < SEED:
+        return np.zeros(0, dtype=RUN)
+    near, found = beside(words), []
+    for size, window, odd in ((SEED, WINDOW, 0), (max(min_words - LONG_WINDOW + 1, SEED), LONG_WINDOW, 1)):
+        if len(words) >= size:
+            runs = long_shingles(words, size)
+            at = chosen(runs, window)
+            part = np.empty(len(at), dtype=RUN)
+            part["hash"] = runs[at] & ~np.uint64(1) | np.uint64(odd)
+            part["doc"], part["at"], part["beside"] = doc, at, near[at]
+            found.append(part)
+    return np.concatenate(found)
 
 
 def chains(points: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -96,7 +133,7 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     length, n = min(len(a), len(b)), 256
     while True:
         equal = a[:min(n, length)] == b[:min(n, length)]
-        gain = np.cumsum(np.where(equal, 1, -3))
+        gain = np.cumsum(np.where(equal, 1, -2))
         best = np.maximum.accumulate(np.append(0, gain))[:-1]
         over = np.flatnonzero(best - gain >= DROP)
         if len(over) or n >= length:
@@ -139,6 +176,7 @@ def alike_parts(chain: list[tuple[int, int]], a: np.ndarray, b: np.ndarray) -> l
 def passages(points: list[tuple[int, int]], a: np.ndarray, b: np.ndarray, min_words: int) -> list[Passage]:
     """Passages of at least ``min_words`` words of ``a`` that ``b`` has too."""
     found: list[Passage] = []
+    points = list({(y - x, x // 16): (x, y) for x, y in sorted(points, reverse=True)}.values())  # equal shifts say the same
 
     def alike(chain: list[tuple[int, int]]) -> bool:
         if any(p[0] <= chain[0][0] < p[1] and p[0] < chain[-1][0] + SEED <= p[1] for p in found):
@@ -156,16 +194,75 @@ def passages(points: list[tuple[int, int]], a: np.ndarray, b: np.ndarray, min_wo
     return found
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_rows(min_words: int, tasks: int):
+    """Runs of all texts, packed by task: first those that are new among the runs sent together, then the others."""
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        runs = np.concatenate(found)
+        runs = runs[np.lexsort((runs["at"], runs["doc"], runs["hash"]))]
+        again = np.append(False, runs["hash"][1:] == runs["hash"][:-1])
+        place = (runs["hash"] >> np.uint64(1)) % np.uint64(tasks) * np.uint64(2) + again
+        order = np.argsort(place, kind="stable")
+        runs, place = runs[order], place[order]
+        start = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        parts = [runs[a:b] for a, b in pairwise([*start, len(runs)])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array((place[start] // np.uint64(2)).astype(np.int64)), pa.array(place[start] % np.uint64(2) == 1),
+             pa.array([b"".join(p[c].tobytes() for c in RUN.names) for p in parts], pa.binary())], names=["task", "again", "runs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                found.append(runs_of(doc, hashed_words(text.as_py()), min_words))
+                size += len(found[-1])
+                if size >= SENT_RUNS:
+                    yield packed(found)
+                    found, size = [], 0
+        if size:
+            yield packed(found)
+    return run
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    runs, at = np.empty(len(data) // RUN.itemsize, dtype=RUN), 0
+    for name in RUN.names:
+        runs[name] = np.frombuffer(data, RUN[name], len(runs), at)
+        at += runs[name].nbytes
+    return runs
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches of each run with its first occurrence. Of a task's runs, those
+    that may be first come before all others, which then need no memory."""
+    def matched(runs: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+        first = firsts[np.searchsorted(firsts["hash"], runs["hash"])]
+        later = runs["doc"] > first["doc"]
+        runs, first = runs[later], first[later]
+        differ = runs["beside"] ^ first["beside"]
+        sides = [np.bitwise_count(differ >> np.uint32(BESIDE)), np.bitwise_count(differ & np.uint32(2**BESIDE - 1))]
+        alike = (np.minimum(*sides) <= MAY_DIFFER) | (runs["hash"] % np.uint64(2) == 1)
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in (
+            runs["doc"], first["doc"], runs["at"], first["at"], alike)], names=["doc", "first_doc", "at", "first_at", "alike"])
+
+    def settled(maybe: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        runs = np.concatenate(maybe)
+        runs = runs[np.lexsort((runs["at"], runs["doc"], runs["hash"]))]
+        return runs, runs[np.append(True, runs["hash"][1:] != runs["hash"][:-1])]
+
+    task, maybe, firsts = None, [], None
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
-            found = [seeds(hashed_words(t)) for t in part.column(1).cast(pa.binary()).to_pylist()]
-            ids = np.repeat(np.array(part.column(0).to_pylist(), dtype=np.int64), [len(s) for s, _, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s for s, _, _ in found]).view(np.int64)), pa.array(ids),
-                 pa.array(np.concatenate([p for _, p, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([r for _, _, r in found]))], names=["seed", "doc", "at", "repeats"])
+        for own, again, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if maybe and (again or own != task):
+                runs, firsts = settled(maybe)
+                maybe = []
+                yield matched(runs, firsts)
+            task = own
+            if again:
+                yield matched(unpacked(data), firsts)
+            else:
+                maybe.append(unpacked(data))
+    if maybe:
+        yield matched(*settled(maybe))
 
 
 def _aligned(min_words: int):
@@ -196,14 +293,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     the same document; other columns are ignored.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    found = texts.mapInArrow(_seed_rows, "seed long, doc long, at int, repeats boolean")
-    firsts = (found.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-              .where("first.doc < last").select("seed", F.col("first.doc").alias("first_doc"), F.col("first.at").alias("first_at")))
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = chars // TASK_CHARS + 8
+    found = (texts.mapInArrow(_run_rows(min_words, tasks), "task long, again boolean, runs binary")
+             .repartition(tasks, "task").sortWithinPartitions("task", "again")
+             .mapInArrow(_matches, "doc long, first_doc long, at int, first_at int, alike boolean"))
     pairs = materialize(
-        found.join(firsts, "seed").where("doc > first_doc").groupBy("doc", "first_doc")
-        .agg(F.collect_list(F.struct("at", "first_at")).alias("points"),  # at most the document's seeds
-             F.max("repeats").alias("repeats"))
-        .where("size(points) >= 2 OR repeats").drop("repeats"), "matches")  # one seed spans too few words
+        found.groupBy("doc", "first_doc")
+        .agg(F.collect_list(F.struct("at", "first_at")).alias("points"),  # at most the document's runs
+             F.max("alike").alias("alike"))
+        .where("alike").drop("alike"), "matches")
     first_texts = texts.toDF("first_doc", "first_text")
     return (pairs.join(texts.hint("merge"), "doc").join(first_texts.hint("merge"), "first_doc")
             .select("doc", "first_doc", "points", "text", "first_text")

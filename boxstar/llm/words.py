@@ -67,6 +67,14 @@ def hashed_words(text: str | bytes | None) -> np.ndarray:
     return word_hashes(data, *word_spans(data))
 
 
+def long_shingles(words: np.ndarray, k: int) -> np.ndarray:
+    """Hash of every run of ``k`` words in order, in a time that doesn't depend on ``k``."""
+    n = len(words)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(words * powers(_BASE, n), out=sums[1:])
+    return mix((sums[k:] - sums[:-k]) * powers(_INVERSE, n)[:n - k + 1])
+
+
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` words in order; a shorter text is one shingle."""
     n = len(words)

@@ -201,6 +201,28 @@ def test_passage_that_repeats_one_line_is_found(spark):
     assert [(r["start_word"], r["end_word"], r["first_start_word"]) for r in found.collect()] == [(90, 174, 90)]
 
 
+def test_passage_whose_parts_occur_earlier_elsewhere_is_found(spark):
+    rng = random.Random(13)
+    lines = [sentence(rng, 40) for _ in range(6)]
+    texts = [f"{sentence(rng, 60)} {line} {sentence(rng, 60)}" for line in lines]
+    for a, b in zip(lines[::2], lines[1::2]):
+        texts += [f"{sentence(rng, 30)} {a} {b} {sentence(rng, 30)}" for _ in range(2)]
+    found = {(r["doc_id"], r["start_word"], r["end_word"], r["first_doc_id"])
+             for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(i, 30, 110, i - 1) for i in (7, 9, 11)}
+
+
+@pytest.mark.parametrize("every", [8, 10, 20])
+def test_copies_with_regularly_changed_words_are_found(spark, every):
+    rng = random.Random(every)
+    firsts = [sentence(rng, 120).split() for _ in range(40)]
+    copies = [[f"changed{i}" if i % every == 3 else w for i, w in enumerate(t)] for t in firsts]  # made up for the test
+    texts = [" ".join(t) for t in firsts] + [f"{sentence(rng, 50)} {' '.join(t)} {sentence(rng, 50)}" for t in copies]
+    found = {(r["doc_id"], r["first_doc_id"]) for r in passages.repeated_passages(frame(spark, texts)).collect()
+             if r["start_word"] < 60 and r["end_word"] > 160}
+    assert found == {(i + 40, i) for i in range(40)}
+
+
 def test_fingerprints_follow_the_edited_text(spark, empty):
     rng = random.Random(9)
     texts = [sentence(rng, 80) for _ in range(20)] + ODD
