@@ -2,9 +2,9 @@
 
 A run of :data:`RUN` words is an anchor if its smallest word hash lies at its
 first or last place. Whether a run is chosen depends on nothing outside it, so
-texts that share a passage share the passage's anchors, wherever it stands. A
-fingerprint keeps the smallest hashes of the distinct anchors, from which two
-fingerprints estimate how much of the two texts is the same.
+texts that share a passage share the passage's anchors, wherever it stands.
+All anchors are kept with their positions, so that passages can be matched by
+place; a fingerprint is the digest of their whole sequence.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from boxstar.sources.tables import read_table
 
 #: Words in an anchor.
 RUN = 4
-#: Anchors kept in a fingerprint.
-KEPT = 64
 #: Documents that are sorted together, about, and the most ranges for it.
 RANGE_ROWS, MOST_RANGES = 2000, 4000
 
@@ -44,20 +42,21 @@ def anchors(text: Column) -> Column:
     return bound(F.transform(words, lambda w: F.xxhash64(w)), choose)
 
 
-def sketch(text: Column) -> Column:
-    """The :data:`KEPT` smallest distinct anchors, sorted."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors(text)))), 1, KEPT)
+def placed_anchors(text: Column) -> Column:
+    """All anchors of the text in order, each with the position of its first word."""
+    return F.filter(F.transform(anchors(text), lambda h, i: F.struct(i.alias("at"), h.alias("hash"))),
+                    lambda a: a["hash"].isNotNull())
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches; 1 if both are empty."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    both = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(both / F.size(smallest))
+    """Share of the distinct anchors of two texts that both have; 1 if there are none."""
+    every = F.size(F.array_union(a["hash"], b["hash"]))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a["hash"], b["hash"])) / every)
 
 
-def as_text(hashes: Column) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+def fingerprint(found: Column) -> Column:
+    """SHA-256 of the whole sequence of anchors."""
+    return F.sha2(F.array_join(found["hash"].cast("array<string>"), " "), 256)
 
 
 def range_of(value: Column, bounds: list[int]) -> Column:
@@ -94,25 +93,27 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every row of ``docs`` and of its edited text.
+    """Anchors and fingerprints of every row of ``docs`` and of its edited text.
 
     The edited text has its last ``floor(n_chars / 2)`` characters replaced by
     the first as many of the next document. Returns ``doc_id``, ``n_chars``,
-    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and the likeness
-    to the edited text (``near_edited``) and to the next document
-    (``near_next``). A null text counts as empty; other columns are ignored.
+    ``edited_sha256``, ``anchors`` and ``edited_anchors`` (position and hash of
+    every anchor), ``fingerprint``, ``edited_fingerprint`` and the likeness to
+    the edited text (``near_edited``) and to the next document (``near_next``).
+    A null text counts as empty; other columns are ignored.
     """
-    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("sketch", sketch(F.col("text")))
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))
-    return (with_next(own, ["text", "sketch"])
-            .select("doc_id", size.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-            .withColumn("edited_sketch", sketch(F.col("edited")))
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-                    likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-                    likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next")))
+    a, b = F.col("anchors"), F.col("edited_anchors")
+    return (with_next(own, ["text"])
+            .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
+                    placed_anchors(F.col("text")).alias("anchors"), placed_anchors(F.col("next_text")).alias("next_anchors"))
+            .withColumn("edited_anchors", placed_anchors(F.col("edited")))
+            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), a, b,
+                    fingerprint(a).alias("fingerprint"), fingerprint(b).alias("edited_fingerprint"),
+                    likeness(a, b).alias("near_edited"), likeness(a, F.col("next_anchors")).alias("near_next")))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

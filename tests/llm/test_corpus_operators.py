@@ -238,6 +238,18 @@ def test_fingerprints_follow_the_edited_text(spark, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_long_texts_keep_all_anchors_and_one_changed_word_shows(spark):
+    rng = random.Random(14)
+    words = sentence(rng, 3000).split()
+    changed = [*words[:1500], "changed", *words[1501:]]
+    a, b = fingerprints.fingerprint_documents(frame(spark, [" ".join(words), " ".join(changed)])).orderBy("doc_id").collect()
+    assert a["fingerprint"] != b["fingerprint"]
+    places = [x["at"] for x in a["anchors"]]
+    assert places[0] < 3 and places[-1] > 2990 and max(np.diff(places)) <= 3
+    one, two = ({x["hash"] for x in r["anchors"]} for r in (a, b))
+    assert a["near_next"] == len(one & two) / len(one | two) < 1
+
+
 def test_neighbours_cross_the_borders_of_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 10)
     ids = [None, *range(0, 900, 9)]
