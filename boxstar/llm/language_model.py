@@ -34,9 +34,8 @@ HIDDEN, STEPS = 32, 16
 TRAIN_LANES, SCORE_LANES = 256, 2048
 #: A word is frequent if it makes up at least this share of all tokens.
 FREQUENT = 1 / 50_000
-#: The network reads one training document in so many, chosen by a hash, in
-#: each of so many rounds; word counts always cover all of them.
-TRAIN_ONE_IN, ROUNDS = 16, 2
+#: How often the network reads all training documents.
+ROUNDS = 2
 #: Stands for the end of a text among hashed words.
 END = np.uint64(1)
 
@@ -279,7 +278,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = materialize(count_words(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = learn_vocabulary(counts, total)
-    network = train_network(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAIN_ONE_IN)) == 0), vocabulary)
+    network = train_network(training, vocabulary)
     sent = spark.sparkContext.broadcast((network.w, vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -164,6 +164,13 @@ def test_likelihood_base_is_exact_and_the_network_beats_it(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_network_learns_from_every_document_not_held_out(spark, monkeypatch):
+    read, train = [], language_model.train_network
+    monkeypatch.setattr(language_model, "train_network", lambda texts, *a: read.append(texts) or train(texts, *a))
+    rows = language_model.score_documents(frame(spark, [f"text {i}" for i in range(60)])).collect()
+    assert {r["doc_id"] for r in read[0].collect()} == {r["doc_id"] for r in rows if not r["held_out"]}
+
+
 def test_repeated_passages_are_found_and_cut(spark, empty):
     rng = random.Random(3)
     shared = sentence(rng, 70).split()
