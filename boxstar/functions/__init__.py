@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from boxstar.functions.text import clean, fold, nodot, split_list, strip_spaces
-from boxstar.functions.values import date_from_key, date_key, is_valid_id, utc_date
+from boxstar.functions.values import is_valid_id, utc_date
 
 __all__ = ["clean", "fold", "nodot", "split_list", "strip_spaces",
-           "date_from_key", "date_key", "is_valid_id", "utc_date"]
+           "is_valid_id", "utc_date"]

@@ -23,16 +23,3 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(
         F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
-
-
-def date_key(d: Column | str) -> Column:
-    """The integer key ``yyyymmdd`` of a date."""
-    d = _col(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
-
-
-def date_from_key(k: Column | str) -> Column:
-    """The date of an integer ``yyyymmdd`` key."""
-    k = _col(k)
-    return F.make_date((k / 10000).cast("int"), ((k / 100) % 100).cast("int"),
-                       (k % 100).cast("int"))

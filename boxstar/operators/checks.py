@@ -2,12 +2,14 @@
 
 Parquet tables accept ``NOT NULL``, primary and foreign keys without enforcing
 them, so the constraints of the warehouse schema are queries that return the
-violations. :func:`batch_violations` runs them on a batch before it is
-committed; the other functions report on whole tables.
+violations. :func:`key_violations` runs on new rows before they are stored; the
+other functions report on whole tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,18 @@ from boxstar.functions.values import is_valid_id
 from boxstar.operators.facts import title_lookup
 
 
-def batch_violations(spec, batch: DataFrame, stored: DataFrame | None,
-                     parents: dict[str, DataFrame]) -> tuple[int, list[str]]:
-    """Row count and human-readable problems of ``batch`` against ``spec``.
+def key_violations(spec, batch: DataFrame, stored: DataFrame | None,
+                   parents: dict[str, DataFrame]) -> dict[str, int]:
+    """Problems of ``batch`` against ``spec``'s keys and references, with their number.
 
-    Checks required columns, key and unique-column duplicates within the
-    batch and against ``stored`` rows, and references to ``parents``. All
-    checks are branches of one union, so they run as a single Spark job.
+    Keys and unique columns must not repeat within the batch or among ``stored``
+    rows, and references must exist in ``parents``. All checks are branches of
+    one union, so they run as a single Spark job.
     """
     def measure(label: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("check"), "n")
 
-    parts = [measure("rows", batch)]
-    if spec.required:
-        nulls = batch.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.required])
-        stack = F.stack(F.lit(len(spec.required)),
-                        *[x for c in spec.required for x in (F.lit(f"NULL values in {c}"),
-                                                             F.col(c))])
-        parts.append(nulls.select(stack.alias("check", "n")))
+    parts = []
     for cols in (spec.key, spec.unique):
         if not cols:
             continue
@@ -46,12 +42,9 @@ def batch_violations(spec, batch: DataFrame, stored: DataFrame | None,
         orphans = (batch.where(F.col(col).isNotNull()).select(col).distinct()
                    .join(parents[parent].select(F.col(parent_col).alias(col)), col, "left_anti"))
         parts.append(measure(f"{col} values missing from {parent}", orphans))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found = {r["check"]: int(r["n"]) for r in union.collect()}
-    rows = found.pop("rows")
-    return rows, [f"{n} {check}" for check, n in found.items() if n]
+    if not parts:
+        return {}
+    return {r["check"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect() if r["n"]}
 
 
 #: Required columns reported by :func:`null_counts`, per table.

@@ -57,9 +57,9 @@ def new_distributors(revenue: DataFrame, existing: DataFrame) -> DataFrame:
                           "distribution_id")
 
 
-def movie_candidates(films: DataFrame) -> DataFrame:
-    """``(title, year, rated, released, runtime)`` of staged films, title without dots."""
-    return films.select(nodot("Title").alias("title"), F.col("Year").alias("year"),
+def movie_candidates(films: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``(title, year, rated, released, runtime)`` of staged films, title without dots."""
+    return films.select(*keep, nodot("Title").alias("title"), F.col("Year").alias("year"),
                         F.col("Rated").alias("rated"), F.col("Released").alias("released"),
                         F.col("Runtime").alias("runtime"))
 

@@ -93,14 +93,8 @@ def staging_reasons(start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def staging_violations(revenue: DataFrame) -> DataFrame:
-    """Every raw row that breaks a rule, as often as it occurs, with all reasons."""
-    return (revenue.withColumn("reasons", staging_reasons())
-            .where(F.size("reasons") > 0))
-
-
 def split_staging(revenue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(loadable, quarantined)``: rows with no broken rule, and the others."""
+    """``(loadable, flagged)``: rows that break no rule, and the others with all reasons."""
     flagged = revenue.withColumn("reasons", staging_reasons())
     return (flagged.where(F.size("reasons") == 0).drop("reasons"),
             flagged.where(F.size("reasons") > 0))

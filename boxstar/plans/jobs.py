@@ -24,13 +24,11 @@ from boxstar.operators.bridges import BRIDGES, new_bridge_rows
 from boxstar.operators.dimensions import (
     LIST_DIMENSIONS, calendar, new_distributors, new_list_members, new_movies,
 )
-from boxstar.operators.facts import load_revenue_fact, resolve_revenue, unloaded_reasons
-from boxstar.plans.load import load_warehouse, table_counts, warehouse_tables
-from boxstar.plans.storage import (
-    TABLES, LoadInterrupted, TableSpec, Warehouse, open_warehouse,
-)
+from boxstar.operators.facts import resolve_revenue, unloaded_reasons
+from boxstar.plans.csv_load import CSV_REJECTS, CSV_STAGE, csv_warehouse, load_csv_lines, stage_csv_lines
+from boxstar.plans.load import load_fact, load_warehouse, warehouse_tables
+from boxstar.plans.storage import QUARANTINE, TABLES, TableSpec, Warehouse
 from boxstar.session import ensure_checkpoint_dir, materialize, new_scratch_dir
-from boxstar.sources import csvlines
 from boxstar.sources import lookups as lookups_src
 from boxstar.sources import tables as src
 from boxstar.sources.lookups import stage_films
@@ -64,7 +62,7 @@ def loaded_store(spark: SparkSession, data_dir: str) -> Warehouse:
     key = _input_signature(spark, data_dir, src.DAILY_REVENUE, src.FILM_LOOKUPS)
     with _LOCK:
         if key not in _LOADED:
-            wh = open_warehouse(spark, new_scratch_dir(spark, "warehouse"))
+            wh = Warehouse(spark, new_scratch_dir(spark, "warehouse"))
             load_warehouse(wh, src.daily_revenue(spark, data_dir),
                            src.film_lookups(spark, data_dir))
             _LOADED[key] = _LOADED[_input_signature(spark, data_dir, src.FILM_LOOKUPS)] = wh
@@ -81,7 +79,7 @@ def film_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     key = _input_signature(spark, data_dir, src.FILM_LOOKUPS)
     with _LOCK:
         if key not in _LOADED:
-            wh = open_warehouse(spark, new_scratch_dir(spark, "films"))
+            wh = Warehouse(spark, new_scratch_dir(spark, "films"))
             load_warehouse(wh, _empty(spark, TABLES["stg_revenues"]), src.film_lookups(spark, data_dir))
             _LOADED[key] = wh
         wh = _LOADED[key]
@@ -108,7 +106,7 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], label: str) -> Da
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inputs into a fresh, empty warehouse; rows added per table."""
-    wh = open_warehouse(spark, new_scratch_dir(spark, "warehouse"))
+    wh = Warehouse(spark, new_scratch_dir(spark, "warehouse"))
     added = load_warehouse(wh, src.daily_revenue(spark, data_dir),
                            src.film_lookups(spark, data_dir))
     return _counts_frame(spark, added, "rows_added")
@@ -156,13 +154,21 @@ def actor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list_dimension("Actors")(spark, data_dir)
 
 
+def _loaded_fact(revenue: DataFrame, movies: DataFrame, distributors: DataFrame,
+                 title_match: str = "exact") -> DataFrame:
+    """An empty fact after a load of ``revenue``; rejected rows are stored beside it."""
+    spark = revenue.sparkSession
+    wh = Warehouse(spark, new_scratch_dir(spark, "fact"), [TABLES["fact_revenue"], QUARANTINE], parents={
+        "dim_movies": movies, "dim_distribution": distributors, "dim_date": calendar(spark)})
+    load_fact(wh, revenue, title_match)
+    return wh.table("fact_revenue")
+
+
 def _fact(spark: SparkSession, data_dir: str, title_match: str) -> DataFrame:
     revenue = src.daily_revenue(spark, data_dir)
     movies = new_movies(_films(spark, data_dir), _empty(spark, TABLES["dim_movies"]))
     distributors = new_distributors(revenue, _empty(spark, TABLES["dim_distribution"]))
-    fact, _ = load_revenue_fact(revenue, movies, distributors, calendar(spark),
-                                _empty(spark, TABLES["fact_revenue"]), title_match=title_match)
-    return fact
+    return _loaded_fact(revenue, movies, distributors, title_match)
 
 
 def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +363,9 @@ def opening_week_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFra
 
 # -- audits of the raw inputs --------------------------------------------------------
 
+FLAGGED = TableSpec("flagged_revenue", TABLES["stg_revenues"].ddl + ", reasons array<string>")
+
+
 def orphan_revenue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue titles that no staged film matches even after folding."""
     return quality.orphan_titles(src.daily_revenue(spark, data_dir), _films(spark, data_dir))
@@ -418,8 +427,13 @@ def calendar_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw revenue row that breaks a load rule, with all reasons."""
-    return quality.staging_violations(src.daily_revenue(spark, data_dir))
+    """Every raw revenue row that breaks a load rule, with all reasons; the rows
+    that may load are staged apart from them."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "validated"), [TABLES["stg_revenues"], FLAGGED])
+    loadable, flagged = quality.split_staging(src.daily_revenue(spark, data_dir))
+    wh.replace("stg_revenues", loadable)
+    wh.replace(FLAGGED.name, flagged)
+    return wh.table(FLAGGED.name)
 
 
 def unloaded_revenue_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,9 +447,8 @@ def unloaded_revenue_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSIONS = TableSpec("revenue_versions", "revenue_id string, version int, movie_id int, date_id int, "
                      "distribution_id int, revenue bigint, theaters int, valid_from timestamp, "
-                     "valid_to timestamp", key=("revenue_id", "version"), kind="staging")
-CORRECTED = TableSpec("corrected_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",),
-                      kind="staging")
+                     "valid_to timestamp", key=("revenue_id", "version"))
+CORRECTED = TableSpec("corrected_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",))
 
 
 def _resolved(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -447,7 +460,8 @@ def revenue_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restated version of each revenue record, stored beside a corrected
     fact with the latest figures; both are replaced, so a rerun adds nothing."""
     wh = loaded_store(spark, data_dir)
-    wh.extra_tables.update({VERSIONS.name: VERSIONS, CORRECTED.name: CORRECTED})
+    wh.create_table(VERSIONS)
+    wh.create_table(CORRECTED)
     wh.replace(VERSIONS.name, corrections.revenue_versions(
         _resolved(spark, data_dir, warehouse_tables(wh))))
     versions = wh.table(VERSIONS.name)
@@ -467,7 +481,7 @@ def shared_title_revenue_recovery(spark: SparkSession, data_dir: str) -> DataFra
 
 def stage_film_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful film lookups as the 30-column staging table (written, read back)."""
-    wh = open_warehouse(spark, new_scratch_dir(spark, "staging"))
+    wh = Warehouse(spark, new_scratch_dir(spark, "staging"), [TABLES["stg_movies"]])
     wh.replace("stg_movies", stage_films(src.film_lookups(spark, data_dir)))
     return wh.table("stg_movies")
 
@@ -560,41 +574,25 @@ def approx_heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- CSV -----------------------------------------------------------------------------
 
-CSV_STAGE = TableSpec("stg_revenue_csv", "file_name string, line_no int, id string, date date, "
-                      "title string, revenue bigint, theaters int, distributor string",
-                      kind="staging")
-CSV_REJECTS = TableSpec("revenue_csv_rejects", "file_name string, line_no int, reason string, "
-                        "line string", kind="staging")
-
-
-def _staged_csv(spark: SparkSession, data_dir: str):
-    lines = src.revenue_csv(spark, data_dir)
-    store = open_warehouse(spark, new_scratch_dir(spark, "csv"))
-    store.extra_tables.update({CSV_STAGE.name: CSV_STAGE, CSV_REJECTS.name: CSV_REJECTS})
-    store.replace(CSV_STAGE.name, csvlines.stage_lines(lines))
-    store.replace(CSV_REJECTS.name, csvlines.rejected_lines(lines))
-    return store
-
-
 def stage_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV lines parsed by position into the typed staging table."""
-    return _staged_csv(spark, data_dir).table(CSV_STAGE.name)
+    wh = Warehouse(spark, new_scratch_dir(spark, "csv"), [CSV_STAGE, CSV_REJECTS])
+    stage_csv_lines(wh, src.revenue_csv(spark, data_dir))
+    return wh.table(CSV_STAGE.name)
 
 
 def revenue_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV data lines that cannot be staged, with the reason."""
-    return csvlines.rejected_lines(src.revenue_csv(spark, data_dir))
+    wh = Warehouse(spark, new_scratch_dir(spark, "csv"), [CSV_STAGE, CSV_REJECTS])
+    stage_csv_lines(wh, src.revenue_csv(spark, data_dir))
+    return wh.table(CSV_REJECTS.name)
 
 
 def csv_revenue_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged CSV records loaded into an empty fact, first in file order per id."""
-    staged = _staged_csv(spark, data_dir).table(CSV_STAGE.name)
-    movies = film_tables(spark, data_dir)["dim_movies"]
-    distributors = new_distributors(staged, _empty(spark, TABLES["dim_distribution"]))
-    fact, _ = load_revenue_fact(staged, movies, distributors, calendar(spark),
-                                _empty(spark, TABLES["fact_revenue"]),
-                                order=["file_name", "line_no"])
-    return fact
+    wh = csv_warehouse(spark, new_scratch_dir(spark, "csv"), film_tables(spark, data_dir)["dim_movies"])
+    load_csv_lines(wh, src.revenue_csv(spark, data_dir))
+    return wh.table("fact_revenue")
 
 
 # -- loads over time -----------------------------------------------------------------
@@ -615,15 +613,13 @@ def revenue_fact_as_of(spark: SparkSession, data_dir: str,
     films = materialize(films, "films")
     movies = new_movies(films, _empty(spark, TABLES["dim_movies"]))
     distributors = new_distributors(revenue, _empty(spark, TABLES["dim_distribution"]))
-    fact, _ = load_revenue_fact(revenue, movies, distributors, calendar(spark),
-                                _empty(spark, TABLES["fact_revenue"]))
-    return fact
+    return _loaded_fact(revenue, movies, distributors)
 
 
 def warehouse_incremental_rerun(spark: SparkSession, data_dir: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Load the early batch, then everything, then everything again."""
-    wh = open_warehouse(spark, new_scratch_dir(spark, "warehouse"))
+    wh = Warehouse(spark, new_scratch_dir(spark, "warehouse"))
     revenue = src.daily_revenue(spark, data_dir)
     lookups = src.film_lookups(spark, data_dir)
     batches = [(_before(revenue, "received_at", cutoff), _before(lookups, "fetched_at", cutoff)),
@@ -635,26 +631,6 @@ def warehouse_incremental_rerun(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "run int, table_name string, rows_added bigint")
 
 
-def warehouse_load_restart(spark: SparkSession, data_dir: str,
-                           stop_at: tuple[str, str] = ("fact_revenue", "before_commit")
-                           ) -> DataFrame:
-    """A full load stopped at ``stop_at`` (a table and ``before_commit`` or
-    ``after_commit``), then run again from the start; final rows per table."""
-    wh = open_warehouse(spark, new_scratch_dir(spark, "warehouse"))
-    revenue = src.daily_revenue(spark, data_dir)
-    lookups = src.film_lookups(spark, data_dir)
-    wh.interrupt = stop_at
-    try:
-        load_warehouse(wh, revenue, lookups)
-    except LoadInterrupted:
-        pass
-    wh.interrupt = None
-    load_warehouse(wh, revenue, lookups)
-    counts = table_counts(wh)
-    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()],
-                                 "table_name string, rows bigint")
-
-
 #: An ad-hoc question over a registered frame and the warehouse: per raw
 #: distributor value, its raw rows against the rows and revenue that loaded.
 ADHOC_DISTRIBUTOR_SQL = """

@@ -9,7 +9,7 @@
    already stored are skipped; rejected rows are quarantined with a reason);
 4. append new genres and people, then the four bridges.
 
-Every write is validated and committed all-or-nothing by the warehouse, and
+Every write is checked and fills one partition of a table, all or nothing, and
 every step only adds what is absent, so running the load again on the same
 input adds nothing, and rerunning a load that stopped after any step ends
 with exactly the tables of an uninterrupted load, with the same ids.
@@ -46,6 +46,16 @@ def _run_stage(steps: dict[str, Callable[[], int]], parallel: int) -> dict[str,
     return {name: future.result() for name, future in futures.items()}
 
 
+def load_fact(wh: Warehouse, revenue: DataFrame, title_match: str = "exact") -> int:
+    """Add revenue records to the fact, each new id once; those that can't load
+    replace the quarantined rows. Returns the rows added."""
+    resolved = materialize(resolve_revenue(revenue, wh.table("dim_movies"), wh.table("dim_distribution"),
+                                           wh.table("dim_date"), title_match), "resolved")
+    rows = wh.append_new("fact_revenue", new_fact_rows(resolved))
+    wh.replace("quarantine_revenue", rejected_rows(resolved, revenue.columns))
+    return rows
+
+
 def load_warehouse(wh: Warehouse, revenue: DataFrame, lookups: DataFrame | None = None,
                    films: DataFrame | None = None,
                    calendar_start: dt.date = CALENDAR_START,
@@ -59,7 +69,6 @@ def load_warehouse(wh: Warehouse, revenue: DataFrame, lookups: DataFrame | None
     bridges - and the loads within a stage, which do not read each other's
     tables, run as up to ``parallel`` concurrent Spark jobs.
     """
-    wh.create()
     added: dict[str, int] = {}
     staged = films if films is not None else stage_films(lookups)
     added.update(_run_stage({
@@ -87,24 +96,13 @@ def load_warehouse(wh: Warehouse, revenue: DataFrame, lookups: DataFrame | None
         dimension_steps[table] = list_dimension(attribute, table)
     added.update(_run_stage(dimension_steps, parallel))
 
-    def fact() -> int:
-        resolved = materialize(resolve_revenue(
-            stg_rev, wh.table("dim_movies"), wh.table("dim_distribution"), wh.table("dim_date"),
-            title_match), "resolved")
-        # Files that each hold a narrow range of dates let a year filter skip the others.
-        by_date = (new_fact_rows(resolved, wh.table("fact_revenue"))
-                   .repartitionByRange("date_id", "revenue_id").sortWithinPartitions("date_id"))
-        rows = wh.append("fact_revenue", by_date)
-        wh.replace("quarantine_revenue", rejected_rows(resolved, stg_rev.columns))
-        return rows
-
     def bridge(attribute: str, table: str) -> Callable[[], int]:
         member_table = LIST_DIMENSIONS[attribute][0]
-        return lambda: wh.append(table, new_bridge_rows(
-            stg_films, wh.table("dim_movies"), wh.table(member_table), attribute,
-            wh.table(table)))
+        return lambda: wh.append_new(table, new_bridge_rows(
+            stg_films, wh.table("dim_movies"), wh.table(member_table), attribute))
 
-    last_steps: dict[str, Callable[[], int]] = {"fact_revenue": fact}
+    last_steps: dict[str, Callable[[], int]] = {
+        "fact_revenue": lambda: load_fact(wh, stg_rev, title_match)}
     for attribute, (table, _) in BRIDGES.items():
         last_steps[table] = bridge(attribute, table)
     added.update(_run_stage(last_steps, parallel))

@@ -1,28 +1,31 @@
-"""The warehouse: Parquet tables below one root folder, written all-or-nothing.
-
-Each table is a folder of *batches*. A write goes to a hidden
-``_pending-<uuid>`` folder (Spark ignores paths starting with ``_``), is
-validated there (required columns, keys, references), and only then renamed
-to ``batch-<seq>-append`` or ``batch-<seq>-replace``. A rename is atomic on
-HDFS-like file systems, so a write cut off at any point leaves either none or
-all of its rows visible, and a failed check leaves the table unchanged.
-
-A table's rows are the batches from its latest ``replace`` batch onward, so
-replacing a staging table never deletes older files. Parquet tables offer no
-``MERGE`` or transactions without an extra table format; one writer per
-warehouse is assumed.
+"""The warehouse: a database of Spark tables below one folder.
+
+Every table is partitioned by ``load_id`` and declares dynamic partition
+overwrite. A write fills exactly one partition, which Spark stages and moves into
+place at its end: a write that is cut off leaves none of its rows, and one that is
+repeated under the same number replaces itself. Appends take the next number,
+replaced staging tables always use 0, and streams the number of the micro-batch.
+
+Rows are checked before they are written. They are computed once, into the
+scratch folder; that pass counts rows, nulls and values that don't convert, and
+the checks of keys and references read the copy.
+
+Parquet tables have no transactions across writers: one writer per warehouse is
+assumed.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
+from boxstar.operators.checks import key_violations
+from boxstar.session import new_scratch_dir
 from boxstar.sources.lookups import STAGING_COLUMNS
 
 
@@ -36,7 +39,10 @@ class TableSpec:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     references: tuple[tuple[str, str, str], ...] = ()
-    kind: str = "dimension"
+    #: Columns by whose hash rows are stored in buckets, so that a join on them
+    #: leaves stored rows where they are, and the column that sorts each bucket.
+    bucketed: tuple[str, ...] = ()
+    sorted_by: str = ""
 
     @property
     def schema(self) -> StructType:
@@ -55,8 +61,7 @@ def _people(table: str, key: str, name: str) -> TableSpec:
 def _bridge(table: str, key: str, parent: str) -> TableSpec:
     return TableSpec(table, f"movie_id int, {key} int", required=("movie_id", key),
                      key=("movie_id", key),
-                     references=(("movie_id", "dim_movies", "movie_id"), (key, parent, key)),
-                     kind="bridge")
+                     references=(("movie_id", "dim_movies", "movie_id"), (key, parent, key)))
 
 
 _STG_MOVIES_DDL = "lookup_id bigint, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)
@@ -64,8 +69,8 @@ _STG_MOVIES_DDL = "lookup_id bigint, " + ", ".join(f"{c} string" for c in STAGIN
 #: The warehouse tables, in load order.
 TABLES: dict[str, TableSpec] = {spec.name: spec for spec in [
     TableSpec("stg_revenues", "id string, date date, title string, revenue bigint, "
-              "theaters int, distributor string, received_at timestamp", kind="staging"),
-    TableSpec("stg_movies", _STG_MOVIES_DDL, kind="staging"),
+              "theaters int, distributor string, received_at timestamp"),
+    TableSpec("stg_movies", _STG_MOVIES_DDL),
     TableSpec("dim_date", "date_id int, full_date date, year int, month int, day int",
               required=("date_id", "full_date", "year", "month", "day"), key=("date_id",)),
     TableSpec("dim_distribution", "distribution_id int, name string", required=("name",),
@@ -87,111 +92,115 @@ TABLES: dict[str, TableSpec] = {spec.name: spec for spec in [
               references=(("movie_id", "dim_movies", "movie_id"),
                           ("date_id", "dim_date", "date_id"),
                           ("distribution_id", "dim_distribution", "distribution_id")),
-              kind="fact"),
+              bucketed=("revenue_id",), sorted_by="date_id"),
 ]}
 
 #: Revenue rows a fact load rejected, with the reason (replaced per load).
 QUARANTINE = TableSpec("quarantine_revenue", "id string, date date, title string, "
                        "revenue bigint, theaters int, distributor string, "
-                       "received_at timestamp, reason string", kind="staging")
+                       "received_at timestamp, reason string")
 
 #: The fourteen tables a warehouse load reports on.
 WAREHOUSE_TABLES = list(TABLES)
 
-_BATCH = re.compile(r"^batch-(\d{8})-(append|replace)$")
+#: The partition column of every table, and its value for tables that are replaced whole.
+LOAD, REPLACED = "load_id", 0
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised by a deliberately interrupted write (see ``Warehouse.interrupt``)."""
+class ConstraintViolation(ValueError):
+    """Rows don't fit a table's columns, keys or references; nothing was written."""
 
 
-class ConstraintViolation(ValueError):
-    """A batch broke a required column, key or reference; nothing was written."""
+def _conversion(source: str, have: DataType, want: DataType) -> tuple[Column, Column]:
+    """A column in another type, and whether its value was lost on the way."""
+    value, converted = F.col(source), F.col(source).try_cast(want)
+    lost = value.isNotNull() & converted.isNull()
+    if isinstance(have, NumericType) and isinstance(want, NumericType):
+        lost |= converted != value
+    return converted, lost
 
 
-def align(df: DataFrame, spec: TableSpec, fill_missing: bool = False) -> DataFrame:
-    """Select ``df``'s columns by name in the table's order, cast to its types.
+def bind_columns(df: DataFrame, spec: TableSpec, fill_missing: bool = False) -> tuple[list[Column], dict[str, Column]]:
+    """``df``'s columns by name, ignoring case, in the table's order and types.
 
-    Unknown columns are an error; missing columns are an error unless
-    ``fill_missing``, which makes them NULL (``INSERT ... BY NAME``).
+    Also returns, for every column whose type changes, whether a row's value
+    doesn't convert. Unknown columns are an error; missing ones are an error
+    unless ``fill_missing``, which makes them NULL (``INSERT ... BY NAME``).
     """
-    present = {c.lower(): c for c in df.columns}
+    present = {f.name.lower(): f for f in df.schema.fields}
     unknown = sorted(set(present) - {c.lower() for c in spec.columns})
-    if unknown:
-        raise ConstraintViolation(f"{spec.name}: unknown columns {unknown}")
-    cols = []
-    for f in spec.schema.fields:
-        src = present.get(f.name.lower())
-        if src is None:
-            if not fill_missing:
-                raise ConstraintViolation(f"{spec.name}: missing column {f.name}")
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    missing = [c for c in spec.columns if c.lower() not in present]
+    if unknown or (missing and not fill_missing) or len(present) < len(df.columns):
+        raise ConstraintViolation(f"{spec.name}: unknown columns {unknown}, missing {missing}, given {df.columns}")
+    bound, lost = [], {}
+    for field in spec.schema.fields:
+        have = present.get(field.name.lower())
+        if have is None:
+            column = F.lit(None).cast(field.dataType)
+        elif have.dataType == field.dataType:
+            column = F.col(have.name)
         else:
-            cols.append(F.col(src).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+            column, lost[field.name] = _conversion(have.name, have.dataType, field.dataType)
+        bound.append(column.alias(field.name))
+    return bound, lost
 
 
-@dataclass
 class Warehouse:
-    """Parquet tables below ``root``; see the module documentation.
+    """The Spark tables of ``specs`` below ``root``, created where they are absent.
 
-    ``parent_tables`` supplies referenced tables that live elsewhere (e.g. the
-    dimensions a streaming fact refers to).
+    ``parents`` supplies tables that live elsewhere and are only read, such as the
+    dimensions that a streamed fact refers to.
     """
 
-    spark: SparkSession
-    root: str
-    verify_stored_keys: bool = True
-    interrupt: tuple[str, str] | None = None
-    extra_tables: dict[str, TableSpec] = field(default_factory=lambda: {QUARANTINE.name: QUARANTINE})
-    parent_tables: dict[str, DataFrame] = field(default_factory=dict)
-
-    # -- file system -----------------------------------------------------------------
-    def _path(self, *parts: str):
-        jvm = self.spark.sparkContext._jvm
-        return jvm.org.apache.hadoop.fs.Path("/".join([self.root.rstrip("/"), *parts]))
-
-    def _fs(self):
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return self._path().getFileSystem(conf)
-
-    def spec(self, name: str) -> TableSpec:
-        return TABLES.get(name) or self.extra_tables[name]
-
-    def create(self) -> None:
-        """Create the folders of every table that does not exist yet."""
-        fs = self._fs()
-        for name in [*TABLES, *self.extra_tables]:
-            fs.mkdirs(self._path(name))
-
-    def _batches(self, name: str) -> list[tuple[int, str, str]]:
-        fs = self._fs()
-        folder = self._path(name)
-        if not fs.exists(folder):
-            return []
-        found = []
-        for status in fs.listStatus(folder):
-            m = _BATCH.match(status.getPath().getName())
-            if status.isDirectory() and m:
-                found.append((int(m.group(1)), m.group(2), status.getPath().toString()))
-        return sorted(found)
-
-    def _visible(self, name: str) -> list[str]:
-        batches = self._batches(name)
-        start = 0
-        for i, (_, mode, _) in enumerate(batches):
-            if mode == "replace":
-                start = i
-        return [path for _, _, path in batches[start:]]
+    def __init__(self, spark: SparkSession, root: str, specs: Iterable[TableSpec] = (*TABLES.values(), QUARANTINE),
+                 parents: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.database = f"boxstar_{sha256(self.root.encode()).hexdigest()[:16]}"
+        self.specs: dict[str, TableSpec] = {}
+        self.parents = parents or {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self._quoted(self.root)}")
+        for spec in specs:
+            self.create_table(spec)
+
+    @staticmethod
+    def _quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def _folder(self, path: str):
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def name(self, table: str) -> str:
+        """The table's name for Spark SQL."""
+        return f"{self.database}.{table}"
+
+    def create_table(self, spec: TableSpec) -> None:
+        """Create the table unless the catalog has it. Rows that an earlier
+        session stored at its place belong to it."""
+        self.specs[spec.name] = spec
+        if self.spark.catalog.tableExists(self.name(spec.name)):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        buckets = ""
+        if spec.bucketed:
+            order = f"SORTED BY ({spec.sorted_by}) " if spec.sorted_by else ""
+            number = self.spark.conf.get("spark.sql.shuffle.partitions")  # joins then need no other number
+            buckets = f"CLUSTERED BY ({', '.join(spec.bucketed)}) {order}INTO {number} BUCKETS "
+        path = f"{self.root}/{spec.name}"
+        self.spark.sql(f"CREATE TABLE {self.name(spec.name)} ({columns}, {LOAD} int) USING parquet "
+                       f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({LOAD}) {buckets}"
+                       f"LOCATION {self._quoted(path)}")
+        files, folder = self._folder(path)
+        if files.exists(folder):
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(spec.name)}")
 
     # -- reading ---------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        """The current rows of a table (empty with its schema when unwritten)."""
-        spec = self.spec(name)
-        paths = self._visible(name)
-        if not paths:
-            return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(*paths)
+        """The current rows of a table."""
+        if name in self.parents:
+            return self.parents[name]
+        return self.spark.table(self.name(name)).select(*self.specs[name].columns)
 
     def row_count(self, name: str) -> int:
         return self.table(name).count()
@@ -204,72 +213,74 @@ class Warehouse:
         ``args`` are bound as named parameters (``:name``), never pasted into
         the text.
         """
-        for name in [*TABLES, *self.extra_tables]:
+        for name in self.specs:
             self.table(name).createOrReplaceTempView(name)
         for name, df in (frames or {}).items():
             df.createOrReplaceTempView(name)
         return self.spark.sql(query, args=args) if args else self.spark.sql(query)
 
     # -- writing ---------------------------------------------------------------------
-    def append(self, name: str, df: DataFrame, number: int | None = None) -> int:
-        """Append ``df``'s rows all-or-nothing; returns the rows added.
+    def append(self, name: str, df: DataFrame, load: int | None = None) -> int:
+        """Add ``df``'s rows, whose keys must be new; returns their number.
 
-        Numbered appends (a stream's micro-batches, from 0) are added once: if
-        the table holds the number already, nothing is written.
+        ``load`` numbers the write itself, as a stream does with its
+        micro-batches: the rows of an earlier write with the number are replaced,
+        and keys are not compared with stored ones.
         """
-        return self._commit(name, df, "append", number)
+        stored = self.table(name) if load is None else None
+        return self._write(name, df, self._next_load(name) if load is None else load, stored=stored)
+
+    def append_new(self, name: str, df: DataFrame) -> int:
+        """Add those of ``df``'s rows whose key isn't stored yet; returns their number."""
+        key = list(self.specs[name].key)
+        return self._write(name, df.join(self.table(name).select(*key), key, "left_anti"), self._next_load(name))
 
     def replace(self, name: str, df: DataFrame, fill_missing: bool = False) -> int:
-        """Replace the table's rows all-or-nothing; returns the rows written.
+        """Replace the table's rows by ``df``'s; returns their number.
 
-        Columns bind by name. With ``fill_missing``, those that ``df`` lacks become NULL.
+        Columns bind by name. With ``fill_missing``, those that ``df`` lacks become
+        NULL. A column that the table lacks, or a value that doesn't convert to the
+        table's type, is an error, and the table stays as it was.
         """
-        return self._commit(name, align(df, self.spec(name), fill_missing), "replace")
-
-    def _commit(self, name: str, df: DataFrame, mode: str, number: int | None = None) -> int:
-        spec = self.spec(name)
-        fs = self._fs()
-        if number is not None and fs.exists(self._path(name, f"batch-{number:08d}-{mode}")):
-            return 0
-        fs.mkdirs(self._path(name))
-        pending_name = f"_pending-{uuid.uuid4().hex}"
-        pending_path = self._path(name, pending_name).toString()
-        align(df, spec).write.parquet(pending_path)
-        batch = self.spark.read.schema(spec.schema).parquet(pending_path)
-        if self.interrupt == (name, "before_commit"):
-            raise LoadInterrupted(f"write of {name} stopped before its commit")
-        try:
-            rows = self._validate(spec, batch, replacing=(mode == "replace"))
-        except Exception:
-            fs.delete(self._path(name, pending_name), True)
-            raise
-        if rows == 0 and mode == "append":
-            fs.delete(self._path(name, pending_name), True)
-            return 0
-        seq = max([s for s, _, _ in self._batches(name)], default=0) + 1 if number is None else number
-        target = self._path(name, f"batch-{seq:08d}-{mode}")
-        if not fs.rename(self._path(name, pending_name), target):
-            raise RuntimeError(f"could not commit a batch of {name}")
-        if self.interrupt == (name, "after_commit"):
-            raise LoadInterrupted(f"load stopped after the write of {name}")
+        rows = self._write(name, df, REPLACED, fill_missing=fill_missing)
+        if not rows:  # no partition to overwrite: empty the old one
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.specs[name].schema.fields)
+            self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION ({LOAD} = {REPLACED}) SELECT {nothing} WHERE false")
         return rows
 
-    def _validate(self, spec: TableSpec, batch: DataFrame, replacing: bool) -> int:
-        """Check a pending batch; return its row count or raise ConstraintViolation."""
-        from boxstar.operators.checks import batch_violations
-
-        stored = None if replacing or not self.verify_stored_keys else self.table(spec.name)
-        parents = {parent: self.parent_tables[parent] if parent in self.parent_tables
-                   else self.table(parent) for _, parent, _ in spec.references}
-        rows, problems = batch_violations(spec, batch, stored, parents)
-        if problems:
-            raise ConstraintViolation(f"{spec.name}: " + "; ".join(problems))
-        return rows
-
-
-def open_warehouse(spark: SparkSession, root: str, **options) -> Warehouse:
-    """Open (and create if needed) the warehouse below ``root``."""
-    wh = Warehouse(spark, root, **options)
-    wh.create()
-    return wh
-
+    def _next_load(self, name: str) -> int:
+        loads = self.spark.sql(f"SHOW PARTITIONS {self.name(name)}").collect()  # one row per load
+        return max((int(r[0].split("=")[1]) for r in loads), default=REPLACED) + 1
+
+    def _write(self, name: str, df: DataFrame, load: int, stored: DataFrame | None = None,
+               fill_missing: bool = False) -> int:
+        """Compute ``df`` once, check it, and make it the rows of one load."""
+        spec = self.specs[name]
+        bound, lost = bind_columns(df, spec, fill_missing)
+        seen = Observation()
+        counts = {f"NULL values in {c}": F.count_if(F.col(c).isNull()) for c in spec.required}
+        counts |= {f"values of {c} that don't convert": F.count_if(F.col(f"_lost_{c}")) for c in lost}
+        copy = new_scratch_dir(self.spark, f"new-{name}")
+        (df.select(*bound, *[flag.alias(f"_lost_{c}") for c, flag in lost.items()])
+         .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in counts.items()])
+         .select(*spec.columns).write.parquet(copy))
+        try:
+            problems = {label: n for label, n in seen.get.items() if n and label != "rows"}
+            rows = self.spark.read.schema(spec.schema).parquet(copy)
+            if seen.get["rows"] and not problems:
+                parents = {parent: self.table(parent) for _, parent, _ in spec.references}
+                problems = key_violations(spec, rows, stored, parents)
+            if problems:
+                raise ConstraintViolation(f"{name}: " + "; ".join(f"{n} {label}" for label, n in problems.items()))
+            if seen.get["rows"]:
+                self.store(spec, rows, load)
+        finally:
+            files, folder = self._folder(copy)
+            files.delete(folder, True)
+        return int(seen.get["rows"])
+
+    def store(self, spec: TableSpec, rows: DataFrame, load: int) -> None:
+        """Make checked rows the partition of one load."""
+        if spec.bucketed:  # a task for each bucket writes one file
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *spec.bucketed)
+        rows.withColumn(LOAD, F.lit(load)).write.insertInto(self.name(spec.name), overwrite=True)

@@ -18,9 +18,11 @@ are rejected with the first failing reason: ``field_count``, ``bad_date`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxstar.session import materialize
+
 #: Column names bound by position.
 CSV_COLUMNS = ["id", "date", "title", "revenue", "theaters", "distributor"]
 
@@ -59,8 +61,8 @@ def _blank_to_null(name: str) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their six text fields and ``reason`` (NULL when the
-    line stages). Headers and empty lines are dropped."""
+    """Data lines with ``reason`` (NULL when the line stages) and their six text
+    fields. Headers and empty lines are dropped."""
     data = (lines.withColumn("__text", F.regexp_replace("line", r"\r\z", ""))
             .where((F.col("line_no") != 1) & (F.col("__text") != "")))
     data = data.withColumn("__raw", _raw_fields(F.col("__text")))
@@ -80,14 +82,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(~six, "field_count")
               .when(~F.coalesce(date_ok, F.lit(False)), "bad_date")
               .when(~F.coalesce(revenue_ok & theaters_ok, F.lit(False)), "bad_number"))
-    return data.withColumn("reason", reason)
+    return data.select("file_name", "line_no", "line", reason.alias("reason"), *CSV_COLUMNS)
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
-    """Typed staging rows of the lines that parse: ``file_name, line_no`` and
-    the six revenue columns."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
-    return parsed.select(
+def staged_lines(parsed: DataFrame) -> DataFrame:
+    """Typed staging rows of the parsed lines that have no fault: ``file_name,
+    line_no`` and the six revenue columns."""
+    return parsed.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "id",
         F.to_date(_blank_to_null("date"), "yyyy-MM-dd").alias("date"),
         "title",
@@ -96,7 +97,26 @@ def stage_lines(lines: DataFrame) -> DataFrame:
         "distributor")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that do not stage: ``file_name, line_no, reason, line``."""
-    return (parse_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason", "line"))
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that do not stage: ``file_name, line_no, reason, line``."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files in ``folder``: ``file_name, line_no, line``.
+
+    Only a line feed ends a line. Large files are read by several tasks, none of
+    which knows how many lines come before its own. So the lines are stored with
+    their order within each block of a file, the blocks' line counts are added
+    up, and the sums number the lines. Empty files have no lines.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder)
+    lines = materialize(text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")), "lines")
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+              .select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("offset")))
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return lines.join(blocks, ["file", "block"]).select(
+        name.alias("file_name"), (F.col("at") + F.col("offset")).cast("int").alias("line_no"), "line")

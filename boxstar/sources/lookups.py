@@ -130,10 +130,12 @@ def stage_films(lookups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     names extra lookup columns to carry along (e.g. ``title``,
     ``fetched_at``).
     """
-    docs = staged_documents(lookups)
-    doc = F.col("doc")
-    return docs.select("lookup_id", *keep,
-                       *[_staging_value(doc, c).alias(c) for c in STAGING_COLUMNS])
+    return staging_rows(staged_documents(lookups), keep)
+
+
+def staging_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staging rows of parsed film documents; see :func:`stage_films`."""
+    return docs.select("lookup_id", *keep, *[_staging_value(F.col("doc"), c).alias(c) for c in STAGING_COLUMNS])
 
 
 def film_ratings(lookups: DataFrame) -> DataFrame:

@@ -25,18 +25,18 @@ from boxstar.operators.facts import (
     FACT_COLUMNS, REVENUE_ORDER, first_per_id, rejected_rows, resolve_revenue,
 )
 from boxstar.operators.keys import assign_dense_keys, max_key
-from boxstar.plans.storage import QUARANTINE, TABLES, TableSpec
+from boxstar.plans.storage import QUARANTINE, TABLES, TableSpec, Warehouse
 from boxstar.sources.lookups import staged_documents
-from boxstar.streaming.sinks import append_batches, run_to_end, stream_store
+from boxstar.streaming.sinks import append_batches, run_to_end
 
 #: What :data:`REVENUE_ORDER` needs besides the fact's own columns.
 _ARRIVAL = [c for c in REVENUE_ORDER if c not in FACT_COLUMNS]
 ARRIVED_FACT = TableSpec("arrived_fact", TABLES["fact_revenue"].ddl
                          + ", received_at timestamp, date date, title string, distributor string",
                          required=TABLES["fact_revenue"].required, key=("revenue_id",),
-                         references=TABLES["fact_revenue"].references, kind="fact")
+                         references=TABLES["fact_revenue"].references)
 COUNTED = TableSpec("counted_revenue", "revenue_id string, date date, revenue bigint, "
-                    "received_at timestamp", key=("revenue_id",), kind="fact")
+                    "received_at timestamp", key=("revenue_id",))
 NAMES = TableSpec("arrived_distributors", "name string, first_received_at timestamp", key=("name",))
 DISTRIBUTORS = TableSpec("stream_distribution", "distribution_id int, name string, "
                          "first_received_at timestamp", key=("distribution_id",),
@@ -50,7 +50,7 @@ DOCUMENTS = TableSpec("arrived_documents", "title string, lookup_id bigint, "
 def append_fact(spark: SparkSession, revenue_stream: DataFrame, dims: dict[str, DataFrame],
                 root: str) -> DataFrame:
     """Run the fact append over the stream; return the fact: the first arrival of each id."""
-    store = stream_store(spark, f"{root}/tables", [ARRIVED_FACT, QUARANTINE], parents=dims)
+    store = Warehouse(spark, f"{root}/tables", [ARRIVED_FACT, QUARANTINE], parents=dims)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve_revenue(batch, dims["dim_movies"], dims["dim_distribution"],
@@ -101,7 +101,7 @@ def grow_distributors(spark: SparkSession, revenue_stream: DataFrame, root: str)
     arrived = append_batches(
         spark, revenue_stream, NAMES,
         lambda batch: firsts(batch.withColumnRenamed("distributor", "name"), "received_at"), root)
-    store = stream_store(spark, f"{root}/dimension", [DISTRIBUTORS])
+    store = Warehouse(spark, f"{root}/dimension", [DISTRIBUTORS])
     stored = store.table(DISTRIBUTORS.name)
     fresh = firsts(arrived, "first_received_at").join(stored.select("name"), "name", "left_anti")
     store.append(DISTRIBUTORS.name,

@@ -3,9 +3,7 @@
 Each stream runs with a checkpoint location below the scratch root, so a
 restarted query resumes after the last committed micro-batch. A micro-batch
 that was written but not yet marked committed is replayed after a restart;
-its rows are stored under its number, so a replay finds them and adds nothing.
-Writes go through the all-or-nothing batches of
-:class:`~boxstar.plans.storage.Warehouse`.
+its rows are a partition of their own, which the replay overwrites.
 """
 
 from __future__ import annotations
@@ -18,16 +16,6 @@ from pyspark.sql.types import StructType
 from boxstar.plans.storage import TableSpec, Warehouse
 
 
-def stream_store(spark: SparkSession, root: str, specs: list[TableSpec],
-                 parents: dict[str, DataFrame] | None = None) -> Warehouse:
-    """A warehouse folder holding a stream's own tables; ``parents`` are the
-    tables its rows refer to."""
-    wh = Warehouse(spark, root, extra_tables={s.name: s for s in specs},
-                   parent_tables=dict(parents or {}), verify_stored_keys=False)
-    wh.create()
-    return wh
-
-
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                checkpoint: str, name: str | None = None) -> None:
     """Process everything available through ``handler`` and stop.
@@ -49,7 +37,7 @@ def append_batches(spark: SparkSession, stream: DataFrame, spec: TableSpec,
                    reduce: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
     """Append ``reduce(batch)`` of every micro-batch to ``spec``'s table below
     ``root``; return all rows appended so far."""
-    store = stream_store(spark, f"{root}/tables", [spec])
+    store = Warehouse(spark, f"{root}/tables", [spec])
     run_to_end(stream, lambda batch, number: store.append(spec.name, reduce(batch), number),
                f"{root}/checkpoint")
     return store.table(spec.name)

@@ -12,8 +12,8 @@ def test_long_quoted_fields_and_many_quotes_stage(spark):
             ("f", 2, f'{rid(1)},2024-01-01,"{long}",5,1,D'), ("f", 3, f'{rid(2)},2024-01-01,"{quotes}",5,1,D'),
             ("f", 4, f'{rid(3)},2024-01-01,"a"b",5,1,D'), ("f", 5, f'{rid(4)},2024-01-01,"open,5,1,D')]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    assert {r["line_no"]: r["title"] for r in csvlines.stage_lines(lines).collect()} == {2: long, 3: '"' * 5000}
-    assert {r["line_no"] for r in csvlines.rejected_lines(lines).collect()} == {4, 5}
+    assert {r["line_no"]: r["title"] for r in csvlines.staged_lines(csvlines.parse_lines(lines)).collect()} == {2: long, 3: '"' * 5000}
+    assert {r["line_no"] for r in csvlines.rejected_lines(csvlines.parse_lines(lines)).collect()} == {4, 5}
 
 
 def test_only_a_single_json_value_is_a_document(spark):

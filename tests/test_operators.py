@@ -58,11 +58,11 @@ def test_csv_lines_bind_by_position_and_reject_with_reasons(spark):
         ("f", 6, "r4,2024-01-02,t,x,2,d"), ("f", 7, "r5,,t,,,d"), ("f", 8, "a,b,c,d,e,f,g"),
         ("g", 1, "header"), ("g", 2, 'r6,2024-01-03,"unterminated,1,2,d')],
         "file_name string, line_no int, line string")
-    staged = {r["line_no"]: r for r in csvlines.stage_lines(lines).collect()}
+    staged = {r["line_no"]: r for r in csvlines.staged_lines(csvlines.parse_lines(lines)).collect()}
     assert staged[2]["title"] == 'Hello, "World"' and staged[2]["theaters"] == 12
     assert staged[7]["date"] is None and staged[7]["revenue"] is None
     rejects = {(r["file_name"], r["line_no"]): r["reason"]
-               for r in csvlines.rejected_lines(lines).collect()}
+               for r in csvlines.rejected_lines(csvlines.parse_lines(lines)).collect()}
     assert rejects == {("f", 4): "bad_date", ("f", 5): "field_count", ("f", 6): "bad_number",
                        ("f", 8): "field_count", ("g", 2): "field_count"}
 

@@ -6,10 +6,11 @@ Titles, people and revenue rows are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxstar.operators import rankings
 from boxstar.plans.load import load_warehouse, table_counts, warehouse_tables
-from boxstar.plans.storage import ConstraintViolation, LoadInterrupted, open_warehouse
+from boxstar.plans.storage import TABLES, ConstraintViolation, TableSpec, Warehouse
 from tests.builders import film_body, lookups, revenue, rid, ts
 
 D = dt.date
@@ -45,7 +46,7 @@ def rows(df):
 
 @pytest.fixture
 def loaded(spark, scratch):
-    wh = open_warehouse(spark, scratch("wh"))
+    wh = Warehouse(spark, scratch("wh"))
     load_warehouse(wh, revenue(spark, REVENUE), lookups(spark, FILMS))
     return wh
 
@@ -102,20 +103,61 @@ def test_second_batch_continues_ids_and_repeat_adds_nothing(spark, loaded):
     assert all(v == 0 for k, v in again.items() if not k.startswith("stg_"))
 
 
-@pytest.mark.parametrize("stop", [("dim_movies", "after_commit"), ("fact_revenue", "before_commit"),
-                                  ("bridge_movie_actor", "before_commit")])
+class Stopped(RuntimeError):
+    """Raised by the test in the middle of a load."""
+
+
+class StoppingWarehouse(Warehouse):
+    """Fails once, before or after the rows of one table are stored."""
+
+    stop: tuple[str, str] | None = None
+
+    def store(self, spec, rows, load):
+        stop, when = self.stop or (None, None)
+        if spec.name == stop:
+            self.stop = None
+            if when == "after":
+                super().store(spec, rows, load)
+            raise Stopped
+        super().store(spec, rows, load)
+
+
+@pytest.mark.parametrize("stop", [("dim_movies", "after"), ("fact_revenue", "before"),
+                                  ("bridge_movie_actor", "before")])
 def test_restart_equals_uninterrupted_load(spark, scratch, loaded, stop):
-    wh = open_warehouse(spark, scratch("restart"))
-    wh.interrupt = stop
-    with pytest.raises(LoadInterrupted):
+    wh = StoppingWarehouse(spark, scratch("restart"))
+    wh.stop = stop
+    with pytest.raises(Stopped):
         load_warehouse(wh, revenue(spark, REVENUE), lookups(spark, FILMS))
-    wh.interrupt = None
     load_warehouse(wh, revenue(spark, REVENUE), lookups(spark, FILMS))
     assert table_counts(wh) == table_counts(loaded)
     for name in ["dim_movies", "dim_actor", "fact_revenue", "bridge_movie_actor"]:
         assert sorted(wh.table(name).collect()) == sorted(loaded.table(name).collect())
 
 
+def test_another_session_finds_the_stored_rows(spark, loaded):
+    before = table_counts(loaded)
+    for name in loaded.specs:  # a new session starts without a catalog
+        spark.sql(f"DROP TABLE {loaded.name(name)}")
+    again = Warehouse(spark, loaded.root)
+    assert table_counts(again) == before
+    added = load_warehouse(again, revenue(spark, REVENUE), lookups(spark, FILMS))
+    assert all(v == 0 for k, v in added.items() if not k.startswith("stg_"))
+
+
+def test_stored_ids_are_compared_where_they_are(spark, scratch):
+    fact = TableSpec("fact_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",), bucketed=("revenue_id",))
+    wh = Warehouse(spark, scratch("buckets"), [fact])
+    rows = spark.range(100).selectExpr("CAST(id AS string) revenue_id", "1 movie_id", "1 date_id",
+                                       "1 distribution_id", "id revenue", "1 theaters")
+    assert wh.append_new("fact_revenue", rows) == 100
+    assert wh.append_new("fact_revenue", rows.union(rows.selectExpr("'x' || revenue_id", "1", "1", "1", "1L", "1"))) == 100
+    new = rows.groupBy("revenue_id").count().hint("merge")
+    joined = new.join(wh.table("fact_revenue").select("revenue_id"), "revenue_id", "left_anti")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the new rows only
+
+
 def test_failed_check_leaves_table_unchanged(spark, loaded):
     before = loaded.row_count("fact_revenue")
     bad = spark.createDataFrame([(rid(99), 999, 20050102, 1, 5, None)],
@@ -126,9 +168,27 @@ def test_failed_check_leaves_table_unchanged(spark, loaded):
     assert loaded.row_count("fact_revenue") == before
 
 
+def test_frames_bind_by_name_or_are_refused(spark, scratch):
+    spec = TableSpec("staged", "id string, date date, revenue bigint, theaters int")
+    wh = Warehouse(spark, scratch("names"), [spec])
+    frame = spark.createDataFrame([("2024-01-02", "7", "a"), (None, None, None)], "DATE string, Revenue string, id string")
+    assert wh.replace("staged", frame, fill_missing=True) == 2
+    staged = [(None, None, None, None), ("a", D(2024, 1, 2), 7, None)]
+    assert sorted(rows(wh.table("staged")), key=str) == sorted(staged, key=str)
+    refused = [frame.withColumn("received_at", F.lit(1)), frame.withColumn("revenue", F.lit("7.5")),
+               frame.withColumn("revenue", F.lit(7.5)), frame.withColumn("DATE", F.lit("soon"))]
+    for bad in refused:
+        with pytest.raises(ConstraintViolation):
+            wh.replace("staged", bad, fill_missing=True)
+    with pytest.raises(ConstraintViolation):
+        wh.replace("staged", frame)
+    assert sorted(rows(wh.table("staged")), key=str) == sorted(staged, key=str)
+    assert wh.replace("staged", frame.limit(0), fill_missing=True) == 0 and wh.table("staged").isEmpty()
+
+
 def test_remake_blocks_its_revenue(spark, scratch):
     films = FILMS + [film_body("Alpha", "2004", "PG", "Drama", runtime="99 min")]
-    wh = open_warehouse(spark, scratch("remake"))
+    wh = Warehouse(spark, scratch("remake"))
     load_warehouse(wh, revenue(spark, REVENUE), lookups(spark, films))
     assert wh.table("dim_movies").where("title = 'Alpha'").count() == 2
     loaded_ids = {r["revenue_id"] for r in wh.table("fact_revenue").collect()}
