@@ -207,7 +207,7 @@ def _run_rows(min_words: int, tasks: int):
         parts = [runs[a:b] for a, b in pairwise([*start, len(runs)])]
         return pa.RecordBatch.from_arrays(
             [pa.array((place[start] // np.uint64(2)).astype(np.int64)), pa.array(place[start] % np.uint64(2) == 1),
-             pa.array([b"".join(p[c].tobytes() for c in RUN.names) for p in parts], pa.binary())], names=["task", "again", "runs"])
+             pa.array([packed_runs(p) for p in parts], pa.binary())], names=["task", "again", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -223,11 +223,19 @@ def _run_rows(min_words: int, tasks: int):
     return run
 
 
+def packed_runs(runs: np.ndarray) -> bytes:
+    """The records with all first bytes first, then all second ones, and so on. Most
+    bytes of neighbouring ids and positions are equal and then take no space on disk."""
+    return b"".join(np.ascontiguousarray(runs[c]).view("u1").reshape(len(runs), -1).T.tobytes() for c in RUN.names)
+
+
 def unpacked(data: bytes) -> np.ndarray:
     runs, at = np.empty(len(data) // RUN.itemsize, dtype=RUN), 0
     for name in RUN.names:
-        runs[name] = np.frombuffer(data, RUN[name], len(runs), at)
-        at += runs[name].nbytes
+        size = RUN[name].itemsize
+        planes = np.frombuffer(data, "u1", len(runs) * size, at).reshape(size, -1)
+        runs[name] = np.ascontiguousarray(planes.T).view(RUN[name]).ravel()
+        at += planes.nbytes
     return runs
 
 
@@ -303,7 +311,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .agg(F.collect_list(F.struct("at", "first_at")).alias("points"),  # at most the document's runs
              F.max("alike").alias("alike"))
         .where("alike").drop("alike"), "matches")
+    # Most texts repeat nothing and stay where they are.
+    matched = materialize(pairs.select(F.explode(F.array("doc", "first_doc")).alias("doc")).distinct(), "matched")
+    texts = texts.join(matched, "doc", "left_semi")
     first_texts = texts.toDF("first_doc", "first_text")
+    # Merging leaves the rows in the order of the earlier texts, so each of those is hashed once.
     return (pairs.join(texts.hint("merge"), "doc").join(first_texts.hint("merge"), "first_doc")
             .select("doc", "first_doc", "points", "text", "first_text")
             .mapInArrow(_aligned(min_words), ", ".join(f"{c} long" for c in COLUMNS)).distinct())
@@ -330,12 +342,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return pd.Series([without_words(t, [(s["start_word"], s["end_word"]) for s in found])
                           for t, found in zip(texts, spans)], dtype=object)
 
-    spans = (repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_of"))
-             .agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans")))
+    spans = materialize(repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_of"))
+                        .agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans")), "spans")
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(spans, F.col("doc.doc_id") == F.col("_of"), "left")
     whole = joined.where("_spans IS NULL").select("doc.*")
     short = (joined.where("_spans IS NOT NULL AND doc.text IS NOT NULL")
-             .withColumn("left", cut("doc.text", "_spans")).where(F.trim("left") != "")
+             .withColumn("left", cut("doc.text", "_spans")).where(F.col("left").rlike(r"[^ \t-\r]"))
              .select(*(F.col("left").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)))
     return whole.union(short)
 
