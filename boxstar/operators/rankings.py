@@ -122,8 +122,8 @@ def answer_requests(tables: Tables, requests: DataFrame, k: int = 10) -> DataFra
     request gets no rows). Unknown rank types get no rows.
 
     All requests are answered by one query: revenue is summed by label with
-    grouping sets over (genre, year) - each set is one filter combination -
-    and each request is equi-joined to the totals of its combination.
+    grouping sets over (genre, year), so each set holds every filter combination.
+    Each combination is ranked down to ``k`` rows, which the requests then join.
     """
     year_text = strip_spaces(F.col("year"))
     req = (requests
@@ -131,7 +131,7 @@ def answer_requests(tables: Tables, requests: DataFrame, k: int = 10) -> DataFra
            .withColumn("genre_key", F.when(F.col("genre").isNull() | (F.col("genre") == "All"),
                                            F.lit(_ALL)).otherwise(F.col("genre")))
            .withColumn("year_ok", F.col("year").isNull() | (F.col("year") == "All")
-                       | year_text.rlike(r"^[+-]?[0-9]+$"))
+                       | year_text.rlike(r"^[+-]?[0-9]+\z"))
            .where(F.col("year_ok"))
            .withColumn("year_key", F.when(F.col("year").isNull() | (F.col("year") == "All"),
                                           F.lit(_ALL)).otherwise(year_text.try_cast("int").cast("string")))
@@ -159,8 +159,7 @@ def answer_requests(tables: Tables, requests: DataFrame, k: int = 10) -> DataFra
                         "label", "total_revenue"))
         parts.append(sets)
     totals = parts[0].unionByName(parts[1])
-    joined = req.join(totals, ["rank_type", "genre_key", "year_key"])
-    ranked = top_k_per_group(joined, ["request_id"],
-                             [F.col("total_revenue").desc(), F.col("label").asc()], k)
-    return ranked.select("request_id", F.col("rank").cast("int"), "label",
+    filters = ["rank_type", "genre_key", "year_key"]
+    ranked = top_k_per_group(totals, filters, [F.col("total_revenue").desc(), F.col("label").asc()], k)
+    return req.join(ranked, filters).select("request_id", F.col("rank").cast("int"), "label",
                          F.col("total_revenue").cast("long"))
