@@ -28,14 +28,14 @@ from boxstar.session import materialize
 from boxstar.sources.tables import read_table
 
 #: Classes in all; class 0 is the end of a text, the next OWN are single words.
-CLASSES, OWN = 128, 63
+CLASSES, OWN = 64, 31
 HIDDEN, STEPS = 32, 16
 #: Texts that the network reads side by side.
 TRAIN_LANES, SCORE_LANES = 256, 2048
 #: A word is frequent if it makes up at least this share of all tokens.
 FREQUENT = 1 / 50_000
 #: How often the network reads all training documents.
-ROUNDS = 2
+ROUNDS = 1
 #: Stands for the end of a text among hashed words.
 END = np.uint64(1)
 
@@ -102,7 +102,7 @@ class Network:
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(gx[:, 2 * HIDDEN:] + r * gh[:, 2 * HIDDEN:])
             if keep is not None:
-                keep.append((x, h, z, r, new, gh[:, 2 * HIDDEN:]))
+                keep.append((h, z, r, new, gh[:, 2 * HIDDEN:]))
             h = out[t] = new + z * (h - new)
         return out
 
@@ -125,17 +125,19 @@ class Network:
         grads = [np.zeros_like(w) for w in self.w]
         grads[2] = states.reshape(-1, HIDDEN).T @ wrong.reshape(-1, CLASSES)
         grads[3] = wrong.sum(axis=(0, 1))
-        down = np.zeros_like(h)
+        down, by_input = np.zeros_like(h), np.empty((*inputs.shape, 3 * HIDDEN), dtype=np.float32)
         for t in reversed(range(len(inputs))):
-            x, before, z, r, new, candidate = kept[t]
+            before, z, r, new, candidate = kept[t]
             down = down + wrong[t] @ self.w[2].T
             d_new = down * (1 - z) * (1 - new**2)
             d_z = down * (before - new) * z * (1 - z)
             d_r = d_new * candidate * r * (1 - r)
-            d_x, d_h = np.hstack([d_z, d_r, d_new]), np.hstack([d_z, d_r, d_new * r])
-            np.add.at(grads[0], x, d_x)
+            d_h = np.hstack([d_z, d_r, d_new * r])
+            by_input[t] = np.hstack([d_z, d_r, d_new])
             grads[1] += before.T @ d_h
             down = down * z + d_h @ self.w[1].T
+        rows = (inputs.reshape(-1, 1) == np.arange(CLASSES)).astype(np.float32)
+        grads[0] = rows.T @ by_input.reshape(-1, 3 * HIDDEN)
         self.updates += 1
         for w, g, m, v in zip(self.w, grads, self.first, self.second):  # Adam
             m += 0.1 * (g - m)

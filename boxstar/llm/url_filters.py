@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxstar.operators.graph import connected_components
+from boxstar.session import materialize
 from boxstar.sources.tables import read_table
 
 #: (verdict, rule): the rule is a host, which includes its subdomains, and a path prefix.
@@ -54,22 +54,28 @@ def address(url: Column) -> Column:
     """One spelling for addresses that servers redirect to each other.
 
     Drops the scheme, ``www.``, the fragment, ``utm_`` parameters and a final
-    slash. Null stays null.
+    slash. Null if the url has no host: such urls have nothing in common.
     """
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.startswith("utm_")), "&")
-    return F.when(url.isNotNull(), F.concat(
+    return F.when(host(url) != "", F.concat(
         F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), "/$", ""),
         F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def declared(tag: str, attribute: str, value: str) -> str:
+    """A pattern for the first ``tag`` whose ``attribute`` has ``value`` among its words."""
+    words = rf"""(?:"(?:[^"<>]*\s)?{value}(?:\s[^"<>]*)?"|'(?:[^'<>]*\s)?{value}(?:\s[^'<>]*)?'|{value}(?=[\s/>]))"""
+    return rf"(?i)<{tag}\b[^<>]*\s{attribute}\s*=\s*{words}[^<>]*>"
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(from_url, to_url)``: the first canonical link and the first immediate
-    redirect that each page's HTML declares, resolved against the page's url."""
-    tag = lambda pattern: F.regexp_extract("html", pattern, 0)
-    canonical = F.regexp_extract(tag(r"(?i)<link\b[^>]*\bcanonical\b[^>]*>"),
-                                 r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(tag(r"(?i)<meta\b[^>]*\brefresh\b[^>]*>"),
+    redirect that each page's HTML declares outside comments, resolved against the page's url."""
+    html = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
+    canonical = F.regexp_extract(F.regexp_extract(html, declared("link", "rel", "canonical"), 0),
+                                 r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1)
+    refresh = F.regexp_extract(F.regexp_extract(html, declared("meta", "http-equiv", "refresh"), 0),
                                r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     to = F.replace(F.col("to"), F.lit("&amp;"), F.lit("&"))
     site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
@@ -83,13 +89,44 @@ def page_links(pages: DataFrame) -> DataFrame:
                     .otherwise(F.concat(folder, to)).alias("to_url")))
 
 
+def alias_groups(links: DataFrame) -> DataFrame:
+    """``(address, alias)``: every linked address and the smallest one that it is joined to.
+
+    ``links`` has the columns ``a`` and ``b``. Two steps take turns until nothing
+    changes. In the first, each address hands its larger neighbours to its
+    smallest one; in the second, its smaller neighbours and itself. Every group
+    becomes a star around its smallest address, in few rounds however long its
+    chains of redirects are. An address with many links is a few rows in each
+    task before the shuffle that finds its smallest neighbour.
+    """
+    def smallest(edges: DataFrame) -> DataFrame:
+        return edges.groupBy("a").agg(F.min("b").alias("low"))
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "aliases")
+    before, now = None, state(edges)
+    while now[0] and now != before:
+        both = edges.union(edges.select("b", "a"))
+        low = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
+        handed = materialize(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                             .where("a <> b").distinct(), "aliases")
+        low = smallest(handed)
+        edges = materialize(handed.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+                            .where("a <> b").distinct(), "aliases")
+        before, now = now, state(edges)
+    return edges.union(edges.select("b", "b").distinct()).toDF("address", "alias")
+
+
 def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``links`` has columns ``from_url`` and ``to_url``, in any direction. A rule
     that fits the page decides; otherwise the page is blocked if one of its
-    aliases is blocked by a rule and none is allowed by one. A null url has no
-    aliases and is allowed. Repeated rows are judged alike, other columns of
+    aliases is blocked by a rule and none is allowed by one. A url without a host
+    has no aliases and is allowed. Repeated rows are judged alike, other columns of
     ``pages`` are ignored.
     """
     rule = matching_rule(F.col("host"), F.col("path"), rules)
@@ -97,8 +134,8 @@ def filter_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, s
                                          "address": address(F.col("url"))}).withColumn("found", rule))
     own = judged(pages.select("page_id", "url"))
     ends = links.select(F.explode(F.array("from_url", "to_url")).alias("url"))
-    groups = connected_components(links.select(address(F.col("from_url")).alias("a"),
-                                               address(F.col("to_url")).alias("b"))).toDF("address", "alias")
+    groups = alias_groups(links.select(address(F.col("from_url")).alias("a"),
+                                               address(F.col("to_url")).alias("b")))
     known = (own.select("address", "found").union(judged(ends).select("address", "found"))
              .where("found IS NOT NULL AND address IS NOT NULL")
              .groupBy("address").agg(F.bool_or(F.col("found.verdict") == "allow").alias("allowed")))
