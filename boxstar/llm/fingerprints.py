@@ -4,7 +4,7 @@ A run of :data:`RUN` words is an anchor if its smallest word hash lies at its
 first or last place. Whether a run is chosen depends on nothing outside it, so
 texts that share a passage share the passage's anchors, wherever it stands.
 All anchors are kept with their positions, so that passages can be matched by
-place; a fingerprint is the digest of their whole sequence.
+place; a fingerprint is their whole sequence.
 """
 
 from __future__ import annotations
@@ -55,8 +55,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def fingerprint(found: Column) -> Column:
-    """SHA-256 of the whole sequence of anchors."""
-    return F.sha2(F.array_join(found["hash"].cast("array<string>"), " "), 256)
+    """The hashes of all anchors in order, joined by spaces."""
+    return F.array_join(found["hash"].cast("array<string>"), " ")
 
 
 def range_of(value: Column, bounds: list[int]) -> Column:
@@ -97,10 +97,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     The edited text has its last ``floor(n_chars / 2)`` characters replaced by
     the first as many of the next document. Returns ``doc_id``, ``n_chars``,
-    ``edited_sha256``, ``anchors`` and ``edited_anchors`` (position and hash of
-    every anchor), ``fingerprint``, ``edited_fingerprint`` and the likeness to
-    the edited text (``near_edited``) and to the next document (``near_next``).
-    A null text counts as empty; other columns are ignored.
+    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, their likeness
+    (``near_edited``), that to the next document's fingerprint (``near_next``), and
+    ``anchors`` and ``edited_anchors`` (position and hash of every anchor).
+    A null text counts as empty, rows may repeat a ``doc_id``, and other columns
+    are ignored.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text")
@@ -111,9 +112,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
                     placed_anchors(F.col("text")).alias("anchors"), placed_anchors(F.col("next_text")).alias("next_anchors"))
             .withColumn("edited_anchors", placed_anchors(F.col("edited")))
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), a, b,
+            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     fingerprint(a).alias("fingerprint"), fingerprint(b).alias("edited_fingerprint"),
-                    likeness(a, b).alias("near_edited"), likeness(a, F.col("next_anchors")).alias("near_next")))
+                    likeness(a, b).alias("near_edited"), likeness(a, F.col("next_anchors")).alias("near_next"), a, b))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Letter triples of the visible text give each language a likelihood. Grouped
 aggregation over all pages tells how often a declared markup language goes with
 each language, and what languages a host has, smoothed by those of its address
-suffix and of all pages. The sum of the logarithms is the posterior.
+suffix and of all pages. A page's own text doesn't count in these groups, or it
+would confirm itself. The sum of the logarithms is the posterior.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ CELLS = 4096
 TRIPLE_WEIGHT = 0.2
 #: Pages that a wider group's languages count for in a narrower one.
 SMOOTHING = 5.0
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+#: What a page doesn't show. Something that is never closed reaches to the page's end.
+HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.S | re.I)
 
 
 def triples(text: str | None) -> np.ndarray:
@@ -61,11 +63,12 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """``(page_id, declared, text_lang, lang, confidence)`` for every row of ``pages``.
 
     ``text_lang`` is the best guess from the text alone. A null page or url
-    counts as empty and is judged by the other evidence. Without any labelled
-    document all languages are null. Other columns are ignored.
+    counts as empty and is judged by the other evidence; equally likely languages
+    go to the first by name. Rows may repeat a ``page_id``; each is judged. Without
+    any labelled document all languages are null. Other columns are ignored.
     """
     langs, chances = learn_languages(docs)
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z]+)""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*\blang\s*=\s*["']?([a-z]+)""", 1))
     seen = pages.select("page_id", F.coalesce("html", F.lit("")).alias("html"), declared.alias("declared"),
                         host(F.col("url")).alias("host"))
     if not langs:
@@ -92,8 +95,9 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         joined = joined.join(scored.groupBy(group).agg(count(f"{group}_n")), group)
 
     def smoothed(name: str, i: int, wider: Column) -> Column:
-        n = F.col(f"{name}_n")
-        return (n[i] + SMOOTHING * wider) / (F.aggregate(n, F.lit(0).cast("long"), lambda a, b: a + b) + SMOOTHING)
+        n, own = F.col(f"{name}_n"), (F.col("guess") == i).cast("long")
+        others = F.aggregate(n, F.lit(0).cast("long"), lambda a, b: a + b) - 1
+        return (n[i] - own + SMOOTHING * wider) / (others + SMOOTHING)
     posterior = F.array(*[
         F.col("logs")[i] + F.log(smoothed("host", i, smoothed("suffix", i, F.lit(share[i]))))
         + F.log(smoothed("declared", i, F.lit(share[i])) / share[i]) for i in places])

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -245,6 +246,28 @@ def test_fingerprints_follow_the_edited_text(spark, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_anchors_equal_a_plain_search(spark):
+    rng = random.Random(15)
+    texts = [sentence(rng, n) for n in (1, 2, 3, 4, 5, 60, 300)] + ["a a a a a a a", "", None]
+    rows = fingerprints.fingerprint_documents(frame(spark, [*texts, *texts], 0)).orderBy("doc_id").collect()
+    signed = lambda data, seed: int.from_bytes(xxhash.xxh64(data, seed=seed % 2**64).digest(), "big", signed=True)
+
+    def joined(hashes):
+        total = 42
+        for h in hashes:
+            total = signed(h.to_bytes(8, "little", signed=True), total)
+        return total
+
+    for text, row in zip([*texts, *texts], rows):
+        words = [signed(w.encode(), 42) for w in (text or "").split()]
+        runs = [(i, words[i:i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
+        want = [(i, joined(r)) for i, r in runs if len(r) < 4 or min(r[0], r[-1]) <= min(r[1:-1])]
+        assert [tuple(a) for a in row["anchors"]] == want
+        assert row["fingerprint"] == " ".join(str(h) for _, h in want)
+        one, two = set(row["fingerprint"].split()), set(row["edited_fingerprint"].split())
+        assert row["near_edited"] == (len(one & two) / len(one | two) if one | two else 1)
+
+
 def test_long_texts_keep_all_anchors_and_one_changed_word_shows(spark):
     rng = random.Random(14)
     words = sentence(rng, 3000).split()
