@@ -38,7 +38,9 @@ LONG_WINDOW = 16
 #: Words compared on each side of a match, and how many of their bits may differ on one.
 BESIDE, MAY_DIFFER = 16, 3
 #: Characters of text whose runs are matched in one task, about, and runs sent together.
-TASK_CHARS, SENT_RUNS = 16_000_000, 1_000_000
+TASK_CHARS, SENT_RUNS = 16_000_000, 500_000
+#: Pairs of texts that a worker unpacks together.
+ALIGNED_ROWS = 200
 #: Cost of each skipped word in a chain.
 GAP_COST = 0.1
 #: Share of words that must agree in a passage.
@@ -275,9 +277,9 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _aligned(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        earlier: tuple[int | None, np.ndarray] = None, np.zeros(0, dtype=np.uint64)
+        for batch in (b.slice(start, ALIGNED_ROWS) for b in batches for start in range(0, b.num_rows, ALIGNED_ROWS)):
             rows = []
-            earlier: tuple[int | None, np.ndarray] = None, np.zeros(0, dtype=np.uint64)
             for doc, first, points, text, first_text in zip(*(c.to_pylist() for c in batch.columns)):
                 if earlier[0] != first:
                     earlier = first, hashed_words(first_text)
