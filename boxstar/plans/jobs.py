@@ -519,7 +519,8 @@ def film_ratings_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_list_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of the staged films' four list attributes with their members."""
-    return quality.list_attributes_long(_films(spark, data_dir))
+    lists = lookups_src.film_texts(src.film_lookups(spark, data_dir), quality.LIST_ATTRIBUTES)
+    return quality.list_attributes_long(materialize(lists, "lists"))
 
 
 def latest_film_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

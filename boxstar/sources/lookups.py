@@ -8,6 +8,8 @@ JSON object holding a string ``Title``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +92,17 @@ def parse_lookups(lookups: DataFrame) -> DataFrame:
     object), ``error_object`` (an object without a string Title) or ``film``.
     ``error`` is the body's string ``Error`` value, if any.
     """
-    parsed = json_documents(lookups)
+    return _parse(lookups).drop("typed")
+
+
+def is_text(key: str) -> Column:
+    """Whether a parsed document holds a string under ``key``."""
+    kind = F.schema_of_variant(F.try_variant_get("typed", f"$.{key}", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))
 
-    def is_text(key: str) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get("typed", f"$.{key}", "variant"))
-        return F.coalesce(kind == "STRING", F.lit(False))
 
+def _parse(lookups: DataFrame) -> DataFrame:
+    parsed = json_documents(lookups)
     is_object = F.schema_of_variant("typed").startswith("OBJECT")
     outcome = (F.when(F.col("status") != 200, "http_error")
                .when(F.col("typed").isNull(), "unparsable")
@@ -103,7 +110,7 @@ def parse_lookups(lookups: DataFrame) -> DataFrame:
                .when(is_text("Title"), "film")
                .otherwise("error_object"))
     error = F.when(is_object & is_text("Error"), F.variant_get("typed", "$.Error", "string"))
-    return parsed.withColumn("outcome", outcome).withColumn("error", error).drop("typed")
+    return parsed.withColumn("outcome", outcome).withColumn("error", error)
 
 
 def lookup_outcomes(lookups: DataFrame) -> DataFrame:
@@ -138,6 +145,12 @@ def staging_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return docs.select("lookup_id", *keep, *[_staging_value(F.col("doc"), c).alias(c) for c in STAGING_COLUMNS])
 
 
+def film_texts(lookups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup_id`` and the given keys of every film document, NULL where the value isn't a string."""
+    films = _parse(lookups).where("outcome = 'film'")
+    return films.select("lookup_id", *(F.when(is_text(k), text_at(F.col("doc"), f"$.{k}")).alias(k) for k in keys))
+
+
 def film_ratings(lookups: DataFrame) -> DataFrame:
     """One row per element of a staged film's Ratings array, every rating kept."""
     docs = staged_documents(lookups)
