@@ -41,5 +41,10 @@ def fold(c: Column | str) -> Column:
     return F.lower(clean(c))
 
 
+def strip_white(c: Column | str) -> Column:
+    """Without leading and trailing white space of any kind, tabs and line breaks included."""
+    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
 def split_list(c: Column | str) -> Column:
     return F.split(_col(c), ",", -1)

@@ -1,11 +1,14 @@
-"""Revenue that the insert-only fact leaves out: restated figures and shared titles."""
+"""Revenue that the insert-only fact leaves out or should lose: restated figures,
+shared titles, faulty deliveries and distributors that are stored twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxstar.functions.text import nodot
+from boxstar.functions.text import nodot, strip_white
 from boxstar.operators.facts import FACT_COLUMNS, REVENUE_ORDER, first_per_id
 from boxstar.operators.lookups import previous_in_group
 
@@ -73,3 +76,41 @@ def recover_shared_titles(resolved: DataFrame, fact: DataFrame, films: DataFrame
              .join(fact.select("revenue_id"), "revenue_id", "left_anti"))
     return first_per_id(given, REVENUE_ORDER, ["imdb_id"]).select(
         "revenue_id", "imdb_id", "date_id", "distribution_id", "revenue", "theaters")
+
+
+def distributor_groups(distributors: DataFrame, fact: DataFrame) -> DataFrame:
+    """``distribution_id, name, kept_id, moved_rows`` of every distributor.
+
+    Names that differ only in case or outer white space belong together. The member
+    with the most fact rows is kept, ties to the smallest id; ``moved_rows`` are the
+    fact rows that the others give up to it.
+    """
+    rows = fact.groupBy("distribution_id").agg(F.count(F.lit(1)).alias("rows"))
+    sized = (distributors.join(rows, "distribution_id", "left")
+             .select("distribution_id", "name", F.coalesce("rows", F.lit(0)).alias("rows"),
+                     F.lower(strip_white("name")).alias("folded")))
+    largest = F.min(F.struct((-F.col("rows")).alias("least"), "distribution_id"))["distribution_id"]
+    kept = sized.groupBy("folded").agg(largest.alias("kept_id"))
+    moved = F.when(F.col("kept_id") != F.col("distribution_id"), F.col("rows")).otherwise(0)
+    return sized.join(kept, "folded").select("distribution_id", "name", "kept_id", moved.alias("moved_rows"))
+
+
+def received_between(start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a record arrived from ``start`` up to, but not including, ``end``."""
+    return F.coalesce((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)), F.lit(False))
+
+
+def withdrawn_rows(resolved: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The ids whose fact row arrived in a period, and what the other records put in its place.
+
+    ``resolved`` are the rows of :func:`~boxstar.operators.facts.resolve_revenue` for
+    all records delivered so far. ``withdrawn_revenue`` is the lost row's revenue; the
+    fact's own columns are those of the replacement, NULL if there is none.
+    """
+    faulty = received_between(start, end)
+    row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(REVENUE_ORDER)],
+                   faulty.alias("faulty"), F.struct(*_VALUES).alias("figures"))
+    per_id = (resolved.where(F.col("reason").isNull()).groupBy("revenue_id")
+              .agg(F.min(row).alias("loaded"), F.min(F.when(~faulty, row)).alias("left")))
+    return per_id.where("loaded.faulty").select(
+        "revenue_id", F.col("loaded.figures.revenue").alias("withdrawn_revenue"), "left.figures.*")

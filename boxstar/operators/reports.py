@@ -16,6 +16,7 @@ from boxstar.functions.text import nodot
 from boxstar.operators.dimensions import MOVIE_COLUMNS
 from boxstar.operators.keys import assign_dense_keys
 from boxstar.operators.rankings import dated_fact, movie_genres, top_k_per_group
+from boxstar.session import materialize
 
 Tables = dict[str, DataFrame]
 
@@ -166,32 +167,97 @@ def genre_options_with_counts(tables: Tables) -> DataFrame:
             .orderBy("genre_name"))
 
 
-def reported_gross_reconciliation(tables: Tables, films: DataFrame) -> DataFrame:
-    """Each movie's gross as its latest film document reports it, the revenue
-    loaded for it, and the loaded share.
+def film_documents(movies: DataFrame, films: DataFrame, *columns: str) -> DataFrame:
+    """``movie_id, title`` of every movie with the ``lookup_id`` and staging ``columns``
+    of its latest film document, NULL without one.
 
-    ``films`` are film staging rows with ``fetched_at``. A gross that is not
-    written like ``$37,762,677`` is NULL.
+    ``films`` are film staging rows with ``fetched_at``.
     """
     def version(title: Column) -> Column:
         # NULLs compare equal, as they do where the dimension is loaded.
         return F.struct(*[F.coalesce(c, F.lit("\0")).alias(name)
                           for name, c in zip(MOVIE_COLUMNS, [title, *map(F.col, MOVIE_COLUMNS[1:])])]).alias("film")
 
-    latest = F.max(F.struct("fetched_at", "lookup_id", "BoxOffice"))["BoxOffice"]
-    reported = (films.select(version(nodot("Title")), "fetched_at", "lookup_id", "BoxOffice")
-                .groupBy("film").agg(latest.alias("text")))
-    gross = F.when(F.col("text").rlike(r"^\$,*[0-9][0-9,]*\z"),
-                   F.regexp_replace("text", "[$,]", "").try_cast("bigint"))
+    latest = F.max(F.struct("fetched_at", "lookup_id", *columns))
+    documents = (films.select(version(nodot("Title")), "fetched_at", "lookup_id", *columns)
+                 .groupBy("film").agg(latest.alias("document")))
+    return (movies.select("movie_id", "title", version(F.col("title"))).join(documents, "film", "left")
+            .select("movie_id", "title", *[F.col("document")[c].alias(c) for c in ("lookup_id", *columns)]))
+
+
+def reported_gross_reconciliation(tables: Tables, films: DataFrame) -> DataFrame:
+    """Each movie's gross as its latest film document reports it, the revenue
+    loaded for it, and the loaded share.
+
+    ``films`` are film staging rows with ``fetched_at``. A gross that is not
+    written like ``$37,762,677`` is NULL.
+    """
+    gross = F.when(F.col("BoxOffice").rlike(r"^\$,*[0-9][0-9,]*\z"),
+                   F.regexp_replace("BoxOffice", "[$,]", "").try_cast("bigint"))
     loaded = tables["fact_revenue"].groupBy("movie_id").agg(F.sum("revenue").alias("loaded"))
-    movies = tables["dim_movies"].select("movie_id", "title", version(F.col("title")))
-    joined = (movies.join(reported, "film", "left").join(loaded, "movie_id", "left")
+    joined = (film_documents(tables["dim_movies"], films, "BoxOffice").join(loaded, "movie_id", "left")
               .select("movie_id", "title", gross.alias("reported_gross"),
                       F.coalesce("loaded", F.lit(0)).alias("loaded_revenue")))
     return joined.withColumn("coverage", F.when(
         F.col("reported_gross") != 0, F.col("loaded_revenue").cast("double") / F.col("reported_gross")))
 
 
+def rating_score() -> Column:
+    """The share of its maximum that a rating's ``value`` reaches: 0.61 for ``6.1/10``,
+    0.71 for ``71%``, NULL for other text. Shares equal in 12 digits are the same."""
+    number = "([0-9]+(?:[.][0-9]+)?)"
+    shape = rf"\A{number}(?:%|/{number})\z"
+    reached = F.regexp_extract("value", shape, 1).try_cast("double")
+    most = F.when(F.endswith("value", F.lit("%")), 100.0).otherwise(F.regexp_extract("value", shape, 2).try_cast("double"))
+    return F.round(F.try_divide(reached, most), 12)
+
+
+def rating_revenue_correlation(tables: Tables, films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per rating source, Spearman's rank correlation of films' scores and fact revenues.
+
+    ``films`` are film staging rows with ``fetched_at``, ``ratings`` the rows of
+    :func:`~boxstar.sources.lookups.film_ratings`. A source's first score in a film's
+    latest document counts. The correlation is NULL where either side never varies.
+    """
+    earned = tables["fact_revenue"].groupBy("movie_id").agg(F.sum("revenue").alias("revenue"))
+    documents = film_documents(tables["dim_movies"], films).join(earned, "movie_id")
+    scores = (ratings.select("lookup_id", "position", "source", rating_score().alias("score"))
+              .where("source IS NOT NULL AND score IS NOT NULL"))
+    scored = materialize(
+        documents.join(scores, "lookup_id").groupBy("source", "movie_id", "revenue")
+        .agg(F.min(F.struct("position", "score"))["score"].alias("score")), "scores")
+
+    def mean_rank(value: str) -> DataFrame:
+        # Places run on from one source to the next, which shifts a source's ranks alike and leaves its correlation.
+        order = ["source", value, "movie_id"]
+        placed = assign_dense_keys(scored.select(*order), order, "place", key_type="bigint")
+        return placed.groupBy("source", value).agg(F.avg("place").alias(f"{value}_rank"))
+
+    ranked = scored.join(mean_rank("score"), ["source", "score"]).join(mean_rank("revenue"), ["source", "revenue"])
+    spread = F.stddev_pop("score_rank") * F.stddev_pop("revenue_rank")
+    found = ranked.groupBy("source").agg(F.count(F.lit(1)).alias("films"), F.try_divide(
+        F.covar_pop("score_rank", "revenue_rank"), spread).alias("r"))
+    within = F.when(F.col("r") > 1, 1.0).when(F.col("r") < -1, -1.0).otherwise(F.col("r"))  # rounding
+    return found.select("source", "films", within.alias("correlation"))
+
+
+def flat_revenue(tables: Tables) -> DataFrame:
+    """Every fact row with the names that its keys stand for.
+
+    Genres and people are sorted lists of distinct names, empty for a film without
+    links. They are gathered per film before the fact is joined, so no row repeats.
+    """
+    films = tables["dim_movies"]
+    for people, column in (("genre", "genres"), ("director", "directors"), ("writer", "writers"), ("actor", "actors")):
+        names = (tables[f"bridge_movie_{people}"].join(tables[f"dim_{people}"], f"{people}_id")
+                 .groupBy("movie_id").agg(F.array_sort(F.collect_set(f"{people}_name")).alias(column)))
+        films = films.join(names, "movie_id", "left").withColumn(column, F.coalesce(column, F.array()))
+    return (_with_calendar(tables).drop("year").join(films, "movie_id").join(_distributors(tables), "distribution_id")
+            .select("revenue_id", F.col("full_date").alias("date"), "title", F.col("year").alias("film_year"), "rated",
+                    "released", "runtime", "distributor", "revenue", "theaters",
+                    *[F.col(c).cast("array<string>").alias(c) for c in ("genres", "directors", "writers", "actors")]))
+
+
 def daily_top_movies(tables: Tables, k: int = 3) -> DataFrame:
     """The ``k`` highest-earning titles of each fact day (films sharing a title merge)."""
     totals = _per_title(tables["fact_revenue"], tables, ["date_id"])

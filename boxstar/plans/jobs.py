@@ -25,6 +25,7 @@ from boxstar.operators.dimensions import (
     LIST_DIMENSIONS, calendar, new_distributors, new_list_members, new_movies,
 )
 from boxstar.operators.facts import resolve_revenue, unloaded_reasons
+from boxstar.plans.adjustments import merge_distributors, replay_quarantine, withdraw_deliveries
 from boxstar.plans.csv_load import CSV_REJECTS, CSV_STAGE, csv_warehouse, load_csv_lines, stage_csv_lines
 from boxstar.plans.load import load_fact, load_warehouse, warehouse_tables
 from boxstar.plans.storage import QUARANTINE, TABLES, TableSpec, Warehouse
@@ -328,6 +329,28 @@ def reported_gross_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return reports.reported_gross_reconciliation(loaded_warehouse(spark, data_dir), films)
 
 
+def rating_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating source, how films' scores go along with their fact revenue."""
+    lookups = src.film_lookups(spark, data_dir)
+    return reports.rating_revenue_correlation(
+        loaded_warehouse(spark, data_dir), stage_films(lookups, keep=("fetched_at",)), lookups_src.film_ratings(lookups))
+
+
+#: All loaded revenue with names instead of keys, for tools that can't join the schema.
+FLAT = TableSpec("flat_revenue", "revenue_id string, date date, title string, film_year string, rated string, "
+                 "released string, runtime string, distributor string, revenue bigint, theaters int, "
+                 "genres array<string>, directors array<string>, writers array<string>, actors array<string>",
+                 key=("revenue_id",))
+
+
+def revenue_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with film, distributor, genre and people names, stored as one table."""
+    wh = loaded_store(spark, data_dir)
+    wh.create_table(FLAT)
+    wh.replace(FLAT.name, reports.flat_revenue(warehouse_tables(wh)))
+    return wh.table(FLAT.name)
+
+
 def daily_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-earning titles of each day."""
     return reports.daily_top_movies(loaded_warehouse(spark, data_dir))
@@ -477,6 +500,36 @@ def shared_title_revenue_recovery(spark: SparkSession, data_dir: str) -> DataFra
                                              corrections.released_films(films))
 
 
+#: The delivery period that :func:`revenue_delivery_withdrawal` takes back.
+FAULTY_START = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+FAULTY_END = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def _own_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A warehouse with copies of the named tables, to be changed without touching
+    the one that reports share; its other tables are only read."""
+    tables = loaded_warehouse(spark, data_dir)
+    specs = [spec for spec in (*TABLES.values(), QUARANTINE) if spec.name in names]
+    wh = Warehouse(spark, new_scratch_dir(spark, "copy"), specs,
+                   parents={name: df for name, df in tables.items() if name not in names})
+    for name in names:  # parents first
+        wh.append(name, tables[name])
+    return wh
+
+
+def distributor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge distributors that are stored under several spellings; every former
+    member with the one that it went to and its fact rows that moved."""
+    return merge_distributors(_own_copy(spark, data_dir, "dim_distribution", "fact_revenue"))
+
+
+def revenue_delivery_withdrawal(spark: SparkSession, data_dir: str, start: dt.datetime = FAULTY_START,
+                                end: dt.datetime = FAULTY_END) -> DataFrame:
+    """Take a delivery period out of the fact; the ids that changed, with their replacements."""
+    return withdraw_deliveries(_own_copy(spark, data_dir, "fact_revenue", QUARANTINE.name),
+                               src.daily_revenue(spark, data_dir), start, end)
+
+
 # -- film documents ------------------------------------------------------------------
 
 def stage_film_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,6 +670,16 @@ def revenue_fact_as_of(spark: SparkSession, data_dir: str,
     return _loaded_fact(revenue, movies, distributors)
 
 
+def quarantined_revenue_replay(spark: SparkSession, data_dir: str,
+                               cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Load all revenue with the lookups made before ``cutoff``, then the later lookups
+    alone; the fact rows that the quarantine gives up."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "warehouse"))
+    lookups = src.film_lookups(spark, data_dir)
+    load_warehouse(wh, src.daily_revenue(spark, data_dir), _before(lookups, "fetched_at", cutoff))
+    return replay_quarantine(wh, lookups.where(F.col("fetched_at") >= F.lit(cutoff)))
+
+
 def warehouse_incremental_rerun(spark: SparkSession, data_dir: str,
                                 cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Load the early batch, then everything, then everything again."""

@@ -145,6 +145,10 @@ def bind_columns(df: DataFrame, spec: TableSpec, fill_missing: bool = False) ->
     return bound, lost
 
 
+def _null_counts(spec: TableSpec) -> dict[str, Column]:
+    return {f"NULL values in {c}": F.count_if(F.col(c).isNull()) for c in spec.required}
+
+
 class Warehouse:
     """The Spark tables of ``specs`` below ``root``, created where they are absent.
 
@@ -196,11 +200,12 @@ class Warehouse:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(spec.name)}")
 
     # -- reading ---------------------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def table(self, name: str, since: int = REPLACED) -> DataFrame:
+        """The current rows of a table, or those of the loads from ``since`` on."""
         if name in self.parents:
             return self.parents[name]
-        return self.spark.table(self.name(name)).select(*self.specs[name].columns)
+        rows = self.spark.table(self.name(name))
+        return (rows.where(F.col(LOAD) >= since) if since else rows).select(*self.specs[name].columns)
 
     def row_count(self, name: str) -> int:
         return self.table(name).count()
@@ -228,12 +233,12 @@ class Warehouse:
         and keys are not compared with stored ones.
         """
         stored = self.table(name) if load is None else None
-        return self._write(name, df, self._next_load(name) if load is None else load, stored=stored)
+        return self._write(name, df, self.next_load(name) if load is None else load, stored=stored)
 
     def append_new(self, name: str, df: DataFrame) -> int:
         """Add those of ``df``'s rows whose key isn't stored yet; returns their number."""
         key = list(self.specs[name].key)
-        return self._write(name, df.join(self.table(name).select(*key), key, "left_anti"), self._next_load(name))
+        return self._write(name, df.join(self.table(name).select(*key), key, "left_anti"), self.next_load(name))
 
     def replace(self, name: str, df: DataFrame, fill_missing: bool = False) -> int:
         """Replace the table's rows by ``df``'s; returns their number.
@@ -243,12 +248,55 @@ class Warehouse:
         table's type, is an error, and the table stays as it was.
         """
         rows = self._write(name, df, REPLACED, fill_missing=fill_missing)
-        if not rows:  # no partition to overwrite: empty the old one
-            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.specs[name].schema.fields)
-            self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION ({LOAD} = {REPLACED}) SELECT {nothing} WHERE false")
+        if not rows:  # no partition to overwrite
+            self._empty(name, REPLACED)
         return rows
 
-    def _next_load(self, name: str) -> int:
+    def correct(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Remove the stored rows that have one of ``keys``, and let those of ``rows``
+        with the same keys take their place.
+
+        Each new row joins the load of the one it replaces, so only loads that hold
+        such rows are written again. Rows with a key that isn't stored are left out.
+        """
+        spec = self.specs[name]
+        key = list(spec.key)
+        stored = self.spark.table(self.name(name)).select(*spec.columns, LOAD)
+        old = stored.join(keys.select(*key).distinct(), key, "left_semi").select(*key, LOAD)
+        loads = [r[0] for r in old.select(LOAD).distinct().collect()]  # at most one row per load
+        if not loads:
+            return
+        kept = stored.where(F.col(LOAD).isin(loads)).join(keys.select(*key), key, "left_anti")
+        if rows is not None:
+            kept = kept.unionByName(rows.select(*spec.columns).join(old, key))
+        copy, seen = new_scratch_dir(self.spark, f"corrected-{name}"), Observation()
+        (kept.select(*spec.columns, LOAD)
+         .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in _null_counts(spec).items()])
+         .write.parquet(copy))
+        try:
+            corrected = self.spark.read.schema(stored.schema).parquet(copy)
+            parents = {parent: self.table(parent) for _, parent, _ in spec.references}
+            problems = {label: n for label, n in seen.get.items() if n and label != "rows"}
+            problems = problems or key_violations(spec, corrected, None, parents)
+            self._refuse(name, problems)
+            self._insert(spec, corrected)
+            for load in set(loads) - {r[0] for r in corrected.select(LOAD).distinct().collect()}:
+                self._empty(name, load)
+        finally:
+            files, folder = self._folder(copy)
+            files.delete(folder, True)
+
+    @staticmethod
+    def _refuse(name: str, problems: dict[str, int]) -> None:
+        if problems:
+            raise ConstraintViolation(f"{name}: " + "; ".join(f"{n} {label}" for label, n in problems.items()))
+
+    def _empty(self, name: str, load: int) -> None:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.specs[name].schema.fields)
+        self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION ({LOAD} = {load}) SELECT {nothing} WHERE false")
+
+    def next_load(self, name: str) -> int:
+        """The number that the next append to a table takes."""
         loads = self.spark.sql(f"SHOW PARTITIONS {self.name(name)}").collect()  # one row per load
         return max((int(r[0].split("=")[1]) for r in loads), default=REPLACED) + 1
 
@@ -258,8 +306,7 @@ class Warehouse:
         spec = self.specs[name]
         bound, lost = bind_columns(df, spec, fill_missing)
         seen = Observation()
-        counts = {f"NULL values in {c}": F.count_if(F.col(c).isNull()) for c in spec.required}
-        counts |= {f"values of {c} that don't convert": F.count_if(F.col(f"_lost_{c}")) for c in lost}
+        counts = _null_counts(spec) | {f"values of {c} that don't convert": F.count_if(F.col(f"_lost_{c}")) for c in lost}
         copy = new_scratch_dir(self.spark, f"new-{name}")
         (df.select(*bound, *[flag.alias(f"_lost_{c}") for c, flag in lost.items()])
          .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in counts.items()])
@@ -270,8 +317,7 @@ class Warehouse:
             if seen.get["rows"] and not problems:
                 parents = {parent: self.table(parent) for _, parent, _ in spec.references}
                 problems = key_violations(spec, rows, stored, parents)
-            if problems:
-                raise ConstraintViolation(f"{name}: " + "; ".join(f"{n} {label}" for label, n in problems.items()))
+            self._refuse(name, problems)
             if seen.get["rows"]:
                 self.store(spec, rows, load)
         finally:
@@ -281,6 +327,10 @@ class Warehouse:
 
     def store(self, spec: TableSpec, rows: DataFrame, load: int) -> None:
         """Make checked rows the partition of one load."""
+        self._insert(spec, rows.withColumn(LOAD, F.lit(load)))
+
+    def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace the loads that ``rows`` name by these rows."""
         if spec.bucketed:  # a task for each bucket writes one file
             rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *spec.bucketed)
-        rows.withColumn(LOAD, F.lit(load)).write.insertInto(self.name(spec.name), overwrite=True)
+        rows.write.insertInto(self.name(spec.name), overwrite=True)

@@ -99,3 +99,46 @@ def test_checks_find_a_planted_null_orphan_and_duplicate(spark, tables):
     assert rows(checks.orphan_references(broken)) == {("fact_revenue", "movie_id", 77, 2)}
     assert {(r["table_name"], r["column_name"]): r["null_rows"] for r in checks.null_counts(broken).collect()
             if r["null_rows"]} == {("fact_revenue", "revenue"): 1}
+
+
+def test_flat_revenue_keeps_one_row_per_fact_row(tables):
+    flat = {r["revenue_id"]: r for r in reports.flat_revenue(tables).collect()}
+    assert len(flat) == tables["fact_revenue"].count()
+    assert tuple(flat["a"]) == ("a", D(2024, 1, 5), "One", "2001", None, None, None, "North", 100, 10,
+                                ["Drama", "War"], ["Dee"], ["Wu"], ["Ann"])
+    assert (flat["c"]["genres"], flat["c"]["actors"], flat["c"]["writers"]) == ([], ["Ann"], [])
+
+
+def test_rating_text_becomes_a_share(spark):
+    texts = {"6.1/10": 0.61, "61%": 0.61, "7/10": 0.7, "70.0%": 0.7, "5/0": None, "0/5": 0.0, ".5/1": None, "7/10\n": None,
+             "N/A": None, "": None, "-7%": None, "7": None, "12/10": 1.2}
+    found = spark.createDataFrame([(t,) for t in texts], "value string").select("value", reports.rating_score())
+    assert {r[0]: r[1] for r in found.collect()} == texts
+
+
+def test_rating_correlation_is_that_of_mean_ranks(spark):
+    def ranks(values):
+        return [sum(w < v for w in values) + (sum(w == v for w in values) + 1) / 2 for v in values]
+
+    scores, revenues = [3, 5, 5, 8, 1, 9, 5], [10, 40, 20, 20, 5, 60, -7]
+    n = len(scores)
+    numbers = range(1, n + 1)
+    tables = {
+        "dim_movies": spark.createDataFrame([(i, f"T{i}", None, None, None, None) for i in numbers],
+                                            "movie_id int, title string, year string, rated string, released string, runtime string"),
+        "fact_revenue": spark.createDataFrame([(i, r) for i, r in zip(numbers, revenues)], "movie_id int, revenue bigint")}
+    films = spark.createDataFrame(
+        [(i + k, f"T.{i}", None, None, None, None, ts(k)) for i in numbers for k in (0, 100)],  # the later document counts
+        "lookup_id bigint, Title string, Year string, Rated string, Released string, Runtime string, fetched_at timestamp")
+    ratings = [(100 + i, 1, "S", f"{s}/10") for i, s in zip(numbers, scores)]
+    ratings += [(100 + i, 0, "S", "soon") for i in numbers] + [(100 + i, 2, "S", "99%") for i in numbers]
+    ratings += [(i, 0, "S", "1%") for i in numbers] + [(101, 3, "One film", "1%"), (101, 4, None, "1%")]
+    ratings += [(100 + i, 5, "Equal", "7/10" if i % 2 else "70%") for i in numbers]
+    found = reports.rating_revenue_correlation(tables, films, spark.createDataFrame(
+        ratings, "lookup_id bigint, position int, source string, value string"))
+    a, b = ranks(scores), ranks(revenues)
+    mean = (n + 1) / 2
+    cov = sum((x - mean) * (y - mean) for x, y in zip(a, b))
+    expected = cov / (sum((x - mean) ** 2 for x in a) * sum((y - mean) ** 2 for y in b)) ** 0.5
+    assert {r["source"]: (r["films"], r["correlation"]) for r in found.collect()} == {
+        "S": (n, pytest.approx(expected)), "One film": (1, None), "Equal": (n, None)}
