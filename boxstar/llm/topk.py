@@ -1,12 +1,14 @@
 """Exact top-k inner products by a three-phase uniform threshold.
 
 A vector is cut into slices of components, and a score is the sum of its
-slices' scores. Queries meet all rows in blocks:
+slices' scores. Queries and rows are dealt into blocks, and each pair of blocks
+is one group, which compares a few hundred queries with a few thousand rows at a
+time, so its memory depends neither on the table's size nor on the pairs:
 
-1. Every block gathers, for each query and slice, the rows with the highest
+1. Every group gathers, for each query and slice, the rows with the highest
    slice scores. Their full scores give each query a safe cutoff: its k-th best
    score so far, which no result can fall below.
-2. With the cutoff, every block collects the entries that may still count: a
+2. With the cutoff, every group collects the entries that may still count: a
    row whose full score reaches the cutoff has a slice score of at least the
    cutoff divided by the number of slices.
 3. Those entries' upper bounds are checked, and the rest is scored in full.
@@ -14,18 +16,22 @@ slices' scores. Queries meet all rows in blocks:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxstar.session import materialize
 from boxstar.sources.tables import read_table
 
-#: Slices of a vector, and rows and queries that are compared at once, about.
-SLICES, ROW_BLOCK, QUERY_BLOCK = 4, 4096, 1024
+#: Slices of a vector, and rows and queries that are compared at once.
+SLICES, ROWS_AT_ONCE, QUERIES_AT_ONCE = 4, 4096, 256
+#: Components that a block of rows or queries holds, about; each vector is sent once
+#: for every block of the other side.
+ROW_BLOCK, QUERY_BLOCK = 2**22, 2**20
+#: Small tables have up to so many blocks of at least so many rows, to be compared in parallel.
+SPREAD, LEAST_ROWS = 16, 4096
 LONG = np.iinfo(np.int64)
 
 
@@ -41,26 +47,48 @@ def integer_vectors(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
                     F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")).distinct())
 
 
-def blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
-    """Vectors of one length packed into blocks of about ``rows``, dealt by a hash."""
-    sizes = vectors.groupBy(F.size("vector").alias("length")).count()
-    dealt = (vectors.withColumn("length", F.size("vector")).join(F.broadcast(sizes), "length")
-             .withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.ceil(F.col("count") / rows))))
-    packed = dealt.groupBy("length", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("v"))
-    return packed.select("length", F.col("block").alias(f"{name}_block"), F.col("v.vec_id").alias(f"{name}_ids"),
-                         F.flatten("v.vector").alias(f"{name}_values"))
+def block_pairs(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, DataFrame]:
+    """Queries and rows, each repeated for the blocks of the other side that it meets.
+
+    Vectors of one length are dealt into blocks by a hash.
+    """
+    length = F.size("vector").alias("length")
+    width = F.greatest("length", F.lit(1))
+    rows = F.least(ROW_BLOCK / width, F.greatest(F.lit(LEAST_ROWS), F.col("n") / SPREAD))
+    sizes = (vectors.groupBy(length).agg(F.count(F.lit(1)).alias("n"), F.count_if(is_query).alias("queries"))
+             .where("queries > 0")
+             .select("length", F.ceil(F.col("n") / rows).alias("row_blocks"),
+                     F.ceil(F.col("queries") * width / QUERY_BLOCK).alias("query_blocks")))
+    # One row for each length of vectors.
+    sized = vectors.select("*", length).join(F.broadcast(sizes), "length")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Both sides hold the queries: new columns keep them apart.
+        return side.select(*[F.col(c).alias(c) for c in ("length", "vec_id", "vector")],
+                           F.pmod(F.xxhash64("vec_id", "vector"), F.col(f"{own}_blocks")).alias(f"{own}_block"),
+                           F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"))
+
+    return dealt(sized.where(is_query), "query", "row"), dealt(sized, "row", "query")
+
 
+def _matrix(table: pa.Table) -> np.ndarray:
+    values = table["vector"].combine_chunks()
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
-def _matrix(values: np.ndarray, length: int, n: int) -> np.ndarray:
-    return np.asarray(values, dtype=np.int64).reshape(n, length)
+
+def number_kind(queries: np.ndarray, rows: np.ndarray) -> type:
+    """The fastest type that holds every inner product of these integers exactly."""
+    largest = 1.0
+    for side in (queries, rows):
+        largest *= max(1.0, float(side.max(initial=0)), -float(side.min(initial=0)))
+    largest *= max(1, queries.shape[1])
+    return np.float32 if largest < 2**24 else float if largest < 2**53 else object
 
 
 def slice_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Slice scores, exact: ``[slice, query, row]``."""
-    largest = max(1, int(np.abs(queries.astype(float)).max(initial=0))) * max(1, int(np.abs(rows.astype(float)).max(initial=0)))
-    kind = float if largest * max(1, queries.shape[1]) < 2**53 else object
+    """Slice scores: ``[slice, query, row]``."""
     cuts = np.array_split(np.arange(queries.shape[1]), min(SLICES, max(1, queries.shape[1])))
-    return np.stack([queries[:, c].astype(kind) @ rows[:, c].astype(kind).T for c in cuts])
+    return np.stack([queries[:, c] @ rows[:, c].T for c in cuts])
 
 
 def local_lists(parts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,30 +101,44 @@ def local_lists(parts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def reaching(parts: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, row)`` of all entries that may reach their query's cutoff."""
-    share = cutoff / len(parts)
-    seen = parts >= share[None, :, None]
-    most = np.where(seen, parts, share[None, :, None]).sum(axis=0)  # what isn't seen lies below the share
-    return np.nonzero(seen.any(axis=0) & (most >= cutoff[:, None] - 1e-6 * np.abs(cutoff[:, None])))
+    """``(query, row)`` of all entries that reach their query's cutoff."""
+    least = cutoff.astype(parts.dtype)[:, None]
+    share = (cutoff // len(parts)).astype(parts.dtype)[:, None]
+    most = sum(np.maximum(p, share) for p in parts)  # what isn't seen lies below the share
+    query, row = np.nonzero((parts.max(axis=0) >= share) & (most >= least))
+    reached = sum(p[query, row] for p in parts) >= least[query, 0]
+    return query[reached], row[reached]
+
+
+def best_of(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best entries of each query."""
+    found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return found.drop_duplicates().groupby("query_id").head(k)
 
 
 def _score(k: int, gathering: bool):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for b in frame.itertuples():
-                queries = _matrix(b.query_values, b.length, len(b.query_ids))
-                rows = _matrix(b.row_values, b.length, len(b.row_ids))
-                parts = slice_scores(queries, rows)
-                if gathering:
-                    q, r = local_lists(parts, k + 1)
-                else:
-                    cutoff = dict(zip(b.cutoff_ids, b.cutoffs))
-                    q, r = reaching(parts, np.array([cutoff.get(i, LONG.min) for i in b.query_ids], dtype=float))
-                query_id, vec_id = np.asarray(b.query_ids)[q], np.asarray(b.row_ids)[r]
+    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+
+    def run(query_side: pa.Table, row_side: pa.Table) -> pa.Table:
+        if not len(query_side) or not len(row_side):
+            return schema.empty_table()
+        queries, rows = _matrix(query_side), _matrix(row_side)
+        kind = number_kind(queries, rows)
+        queries, rows = queries.astype(kind), rows.astype(kind)
+        query_ids, row_ids = query_side["vec_id"].to_numpy(), row_side["vec_id"].to_numpy()
+        cutoffs = None if gathering else query_side["cutoff"].to_numpy()
+        done = []
+        for i in range(0, len(queries), QUERIES_AT_ONCE):
+            some, found = slice(i, i + QUERIES_AT_ONCE), []
+            for j in range(0, len(rows), ROWS_AT_ONCE):
+                parts = slice_scores(queries[some], rows[j:j + ROWS_AT_ONCE])
+                q, r = local_lists(parts, k + 1) if gathering else reaching(parts, cutoffs[some])
+                query_id, vec_id = query_ids[some][q], row_ids[j:j + ROWS_AT_ONCE][r]
                 score = np.clip(sum(p[q, r] for p in parts), LONG.min, LONG.max).astype(np.int64)
-                out = pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})[query_id != vec_id]
-                out = out.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                yield out.groupby("query_id").head(k)
+                entries = pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
+                found.append(best_of(entries[query_id != vec_id], k))
+            done.append(best_of(pd.concat(found), k))
+        return pa.Table.from_pandas(pd.concat(done), schema=schema, preserve_index=False)
     return run
 
 
@@ -110,21 +152,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     all take part, but never as their own id's results.
     """
     vectors = materialize(vectors, "vectors")
-    rows, queries = blocks(vectors, ROW_BLOCK, "row"), blocks(vectors.where(is_query), QUERY_BLOCK, "query")
-    pairs = materialize(queries.join(rows, "length"), "blocks").repartition("length", "query_block", "row_block")
-    result = "query_id long, vec_id long, score long"
+    queries, rows = block_pairs(vectors, is_query)
+    pair, result = ["length", "query_block", "row_block"], "query_id long, vec_id long, score long"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = lambda scored: scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    gathered = best(pairs.mapInPandas(_score(k, True), result))
-    cutoffs = gathered.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-    known = (queries.select("length", "query_block", F.explode("query_ids").alias("query_id")).distinct()
-             .join(cutoffs, "query_id").groupBy("length", "query_block")
-             .agg(F.collect_list(F.struct("query_id", "cutoff")).alias("c"))  # a block's queries
-             .select("length", "query_block", F.col("c.query_id").alias("cutoff_ids"), F.col("c.cutoff").alias("cutoffs")))
-    none = F.array().cast("array<bigint>")
-    checked = (pairs.join(known, ["length", "query_block"], "left")
-               .withColumns({c: F.coalesce(c, none) for c in ("cutoff_ids", "cutoffs")}))
-    return best(checked.mapInPandas(_score(k, False), result)).select("query_id", "rank", "vec_id", "score")
+
+    def best(queries: DataFrame, gathering: bool) -> DataFrame:
+        scored = queries.groupBy(*pair).cogroup(rows.groupBy(*pair)).applyInArrow(_score(k, gathering), result)
+        return scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    cutoffs = best(queries, True).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
+    limited = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(LONG.min)))
+    return best(limited, False).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,20 @@ def test_top_k_equals_scoring_all_pairs(spark):
     assert few.count() == 2 and topk.top_k(vectors.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_vectors_meet_in_blocks_without_being_paired(spark, monkeypatch):
+    monkeypatch.setattr(topk, "LEAST_ROWS", 20)
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 40)
+    rng = np.random.default_rng(5)
+    exact = rng.integers(-9, 9, size=(400, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(exact)], "vec_id long, vector array<bigint>")
+    is_query = F.col("vec_id") % 20 == 0
+    queries, rows = topk.block_pairs(vectors, is_query)
+    assert (queries.count(), rows.count()) == (20 * 16, 400 * 4)  # once for each block of the other side
+    got = topk.top_k(vectors, is_query, k=5).orderBy("query_id", "rank").collect()
+    best = {q: sorted((-int(exact[q] @ v), i) for i, v in enumerate(exact) if i != q)[:5] for q in range(0, 400, 20)}
+    assert [tuple(r) for r in got] == [(q, n, i, -s) for q in best for n, (s, i) in enumerate(best[q], 1)]
+
+
 def test_quality_rules_hold_on_unseen_documents(spark, empty):
     rng = random.Random(8)
     good = [sentence(rng, rng.randint(20, 80)) + "." for _ in range(150)]
