@@ -12,10 +12,11 @@ matching only: dimension titles have no dots), ``no_film``,
 ``ambiguous_film``, ``outside_calendar``, ``null_distributor``
 (``unknown_distributor`` for a name missing from the dimension).
 
-Plan shape: the three key lookups are plain joins, which Spark broadcasts by the
-lookup's measured bytes and otherwise splits where a key is skewed; choosing the row per id is a ``min(struct(...))`` aggregate, which
-combines map-side, so an id repeated millions of times costs one row per
-partition before the shuffle.
+Plan shape: revenue is never sorted or dealt by a skewed title or distributor if
+the lookups are small enough to broadcast, and never sorted by them otherwise
+(:func:`boxstar.operators.keys.as_lookup`). Choosing the row per id is a
+``min(struct(...))`` aggregate, which combines map-side, so an id repeated millions
+of times costs one row per partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from boxstar.functions.text import fold
 from boxstar.functions.values import is_valid_id
+from boxstar.operators.keys import as_lookup
 
 #: Arrival order of raw revenue records and the tie rule after it.
 REVENUE_ORDER = ["received_at", "revenue", "theaters", "date", "title", "distributor"]
@@ -56,18 +58,15 @@ def resolve_revenue(revenue: DataFrame, movies: DataFrame, distributors: DataFra
                     dates: DataFrame, title_match: str = "exact") -> DataFrame:
     """Revenue rows with ``revenue_id``, the three resolved keys and ``reason``
     (NULL when the row qualifies)."""
-    titles = title_lookup(movies, title_match)
+    titles = as_lookup(title_lookup(movies, title_match), "__title_key")
     title_key = F.col("title") if title_match == "exact" else fold("title")
-    rows = (revenue.withColumn("revenue_id", F.lower("id"))
-            .withColumn("__valid_id", is_valid_id("id"))
-            .withColumn("__title_key", title_key))
-    rows = rows.join(titles, "__title_key", "left")
+    rows = revenue.withColumn("__title_key", title_key).join(titles, "__title_key", "left")
     # The calendar's size is fixed by its range of years.
     rows = rows.join(F.broadcast(dates.select(F.col("full_date").alias("date"), "date_id")), "date", "left")
-    rows = rows.join(distributors.select(F.col("name").alias("distributor"), "distribution_id"),
-                     "distributor", "left")
+    names = distributors.select(F.col("name").alias("distributor"), "distribution_id")
+    rows = rows.join(as_lookup(names, "distributor"), "distributor", "left")
     dotted = F.col("title").contains(".") if title_match == "exact" else F.lit(False)
-    reason = (F.when(~F.col("__valid_id"), "bad_id")
+    reason = (F.when(~is_valid_id("id"), "bad_id")
               .when(F.col("revenue").isNull(), "null_revenue")
               .when(F.col("title").isNull(), "null_title")
               .when(dotted, "dotted_title")
@@ -76,7 +75,8 @@ def resolve_revenue(revenue: DataFrame, movies: DataFrame, distributors: DataFra
               .when(F.col("date_id").isNull(), "outside_calendar")
               .when(F.col("distributor").isNull(), "null_distributor")
               .when(F.col("distribution_id").isNull(), "unknown_distributor"))
-    return rows.withColumn("reason", reason).drop("__valid_id", "__title_key", "__films")
+    return (rows.withColumn("revenue_id", F.lower("id")).withColumn("reason", reason)
+            .drop("__title_key", "__films"))
 
 
 def first_per_id(qualifying: DataFrame, order: Sequence[str],
@@ -84,10 +84,9 @@ def first_per_id(qualifying: DataFrame, order: Sequence[str],
     """One fact row per ``revenue_id``: the first qualifying row in ``order``
     (ascending, NULLs first), with the columns ``keep`` besides the fact's."""
     payload = ["movie_id", "date_id", "distribution_id", "revenue", "theaters", *keep]
-    ranked = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(f"p_{c}") for c in payload])
+    ranked = F.struct(*order, *[c for c in payload if c not in order])
     best = qualifying.groupBy("revenue_id").agg(F.min(ranked).alias("__best"))
-    return best.select("revenue_id", *[F.col(f"__best.p_{c}").alias(c) for c in payload])
+    return best.select("revenue_id", *[F.col("__best")[c].alias(c) for c in payload])
 
 
 def new_fact_rows(resolved: DataFrame, existing: DataFrame | None = None,

@@ -67,6 +67,21 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key: str,
     return keyed.select(key, *[c for c in df.columns])
 
 
+#: Up to so many bytes, a lookup is sent to every executor.
+BROADCAST_BYTES = 128 * 2**20
+
+
+def as_lookup(lookup: DataFrame, key: str) -> DataFrame:
+    """``lookup``, to be joined by the text ``key`` to a large table with skewed values.
+
+    Its size is measured, since Spark can't know it beforehand: a small lookup is
+    broadcast; of a larger one, each task hashes its part. Either way the large
+    table's rows stream past it and are not sorted.
+    """
+    size = lookup.agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + 64)).first()[0] or 0
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup.hint("shuffle_hash")
+
+
 def max_key(existing: DataFrame, key: str) -> int:
     """The highest stored key, or 0 for an empty table (a one-value action)."""
     value = existing.agg(F.max(key)).head()[0]

@@ -30,7 +30,6 @@ from boxstar.operators.dimensions import (
 )
 from boxstar.operators.facts import new_fact_rows, rejected_rows, resolve_revenue
 from boxstar.plans.storage import WAREHOUSE_TABLES, Warehouse
-from boxstar.session import materialize
 from boxstar.sources.lookups import stage_films
 from boxstar.sources.tables import REVENUE_COLUMNS
 
@@ -49,8 +48,9 @@ def _run_stage(steps: dict[str, Callable[[], int]], parallel: int) -> dict[str,
 def load_fact(wh: Warehouse, revenue: DataFrame, title_match: str = "exact") -> int:
     """Add revenue records to the fact, each new id once; those that can't load
     replace the quarantined rows. Returns the rows added."""
-    resolved = materialize(resolve_revenue(revenue, wh.table("dim_movies"), wh.table("dim_distribution"),
-                                           wh.table("dim_date"), title_match), "resolved")
+    # Looking keys up again costs less than storing all records with them.
+    resolved = resolve_revenue(revenue, wh.table("dim_movies"), wh.table("dim_distribution"),
+                               wh.table("dim_date"), title_match)
     rows = wh.append_new("fact_revenue", new_fact_rows(resolved))
     wh.replace("quarantine_revenue", rejected_rows(resolved, revenue.columns))
     return rows

@@ -8,7 +8,8 @@ replaced staging tables always use 0, and streams the number of the micro-batch.
 
 Rows are checked before they are written. They are computed once, into the
 scratch folder; that pass counts rows, nulls and values that don't convert, and
-the checks of keys and references read the copy.
+the checks of keys and references read the copy. Rows of a table without such
+rules are written at once.
 
 Parquet tables have no transactions across writers: one writer per warehouse is
 assumed.
@@ -307,6 +308,9 @@ class Warehouse:
         bound, lost = bind_columns(df, spec, fill_missing)
         seen = Observation()
         counts = _null_counts(spec) | {f"values of {c} that don't convert": F.count_if(F.col(f"_lost_{c}")) for c in lost}
+        if not (counts or spec.key or spec.unique or spec.references):
+            self.store(spec, df.select(*bound).observe(seen, F.count(F.lit(1)).alias("rows")), load)
+            return int(seen.get["rows"])
         copy = new_scratch_dir(self.spark, f"new-{name}")
         (df.select(*bound, *[flag.alias(f"_lost_{c}") for c, flag in lost.items()])
          .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in counts.items()])

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boxstar.operators import approx, graph
+from boxstar.operators import approx, graph, keys
 from boxstar.operators.dimensions import calendar
 from boxstar.operators.facts import resolve_revenue
 from boxstar.operators.keys import assign_dense_keys
@@ -156,3 +156,18 @@ def test_previous_in_group_matches_a_plain_lag(spark):
         Window.partitionBy("g").orderBy("ts", "id")))
     assert sorted((r["id"], r["__prev"]) for r in got.collect()) == sorted(
         (r["id"], r["p"]) for r in want.collect())
+
+
+def test_revenue_is_not_dealt_or_sorted_by_skewed_titles(spark, monkeypatch):
+    rows = revenue(spark, [(rid(i), dt.date(2024, 1, 1), "Hot", i, 1, "D", ts(0)) for i in range(9)]).repartition(3)
+    movies = spark.createDataFrame([(1, "Hot"), (2, "Cold")], "movie_id int, title string").repartition(3)
+    names = spark.createDataFrame([(1, "D")], "distribution_id int, name string").repartition(3)
+    joins = []
+    for most in (keys.BROADCAST_BYTES, 0):  # small lookups, and such that are too large to broadcast
+        monkeypatch.setattr(keys, "BROADCAST_BYTES", most)
+        found = resolve_revenue(rows, movies, names, calendar(spark))
+        assert found.where("reason IS NULL AND movie_id = 1 AND distribution_id = 1").count() == 9
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan
+        joins.append((plan.count("BroadcastHashJoin"), plan.count("ShuffledHashJoin")))
+    assert joins == [(3, 0), (1, 2)]
