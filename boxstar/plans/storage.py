@@ -17,7 +17,8 @@ assumed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -270,12 +271,10 @@ class Warehouse:
         kept = stored.where(F.col(LOAD).isin(loads)).join(keys.select(*key), key, "left_anti")
         if rows is not None:
             kept = kept.unionByName(rows.select(*spec.columns).join(old, key))
-        copy, seen = new_scratch_dir(self.spark, f"corrected-{name}"), Observation()
-        (kept.select(*spec.columns, LOAD)
-         .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in _null_counts(spec).items()])
-         .write.parquet(copy))
-        try:
-            corrected = self.spark.read.schema(stored.schema).parquet(copy)
+        seen = Observation()
+        counted = kept.select(*spec.columns, LOAD).observe(
+            seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in _null_counts(spec).items()])
+        with self._copied(spec, counted, f"corrected-{name}") as corrected:
             parents = {parent: self.table(parent) for _, parent, _ in spec.references}
             problems = {label: n for label, n in seen.get.items() if n and label != "rows"}
             problems = problems or key_violations(spec, corrected, None, parents)
@@ -283,7 +282,28 @@ class Warehouse:
             self._insert(spec, corrected)
             for load in set(loads) - {r[0] for r in corrected.select(LOAD).distinct().collect()}:
                 self._empty(name, load)
+
+    @contextmanager
+    def _copied(self, spec: TableSpec, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+        """``rows``, computed once into the scratch folder, for the time of a write.
+
+        Rows of a bucketed table are dealt to its buckets here, so that neither the
+        check of its key nor the write has to deal them again.
+        """
+        copy = new_scratch_dir(self.spark, label)
+        table = self.name(copy.rsplit("/", 1)[1].replace("-", "_"))
+        try:
+            if spec.bucketed:
+                number = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                (rows.repartition(number, *spec.bucketed).write.bucketBy(number, *spec.bucketed)
+                 .option("path", copy).saveAsTable(table, format="parquet"))
+                yield self.spark.table(table)
+            else:
+                rows.write.parquet(copy)
+                yield self.spark.read.schema(rows.schema).parquet(copy)
         finally:
+            if spec.bucketed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             files, folder = self._folder(copy)
             files.delete(folder, True)
 
@@ -311,22 +331,17 @@ class Warehouse:
         if not (counts or spec.key or spec.unique or spec.references):
             self.store(spec, df.select(*bound).observe(seen, F.count(F.lit(1)).alias("rows")), load)
             return int(seen.get["rows"])
-        copy = new_scratch_dir(self.spark, f"new-{name}")
-        (df.select(*bound, *[flag.alias(f"_lost_{c}") for c, flag in lost.items()])
-         .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in counts.items()])
-         .select(*spec.columns).write.parquet(copy))
-        try:
+        counted = (df.select(*bound, *[flag.alias(f"_lost_{c}") for c, flag in lost.items()])
+                   .observe(seen, F.count(F.lit(1)).alias("rows"), *[n.alias(label) for label, n in counts.items()])
+                   .select(*spec.columns))
+        with self._copied(spec, counted, f"new-{name}") as rows:
             problems = {label: n for label, n in seen.get.items() if n and label != "rows"}
-            rows = self.spark.read.schema(spec.schema).parquet(copy)
             if seen.get["rows"] and not problems:
                 parents = {parent: self.table(parent) for _, parent, _ in spec.references}
                 problems = key_violations(spec, rows, stored, parents)
             self._refuse(name, problems)
             if seen.get["rows"]:
                 self.store(spec, rows, load)
-        finally:
-            files, folder = self._folder(copy)
-            files.delete(folder, True)
         return int(seen.get["rows"])
 
     def store(self, spec: TableSpec, rows: DataFrame, load: int) -> None:
@@ -335,6 +350,6 @@ class Warehouse:
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace the loads that ``rows`` name by these rows."""
-        if spec.bucketed:  # a task for each bucket writes one file
+        if spec.bucketed:  # nothing moves if the rows are dealt like this already
             rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *spec.bucketed)
         rows.write.insertInto(self.name(spec.name), overwrite=True)

@@ -195,3 +195,19 @@ def test_remake_blocks_its_revenue(spark, scratch):
     assert rid(1) not in loaded_ids and rid(3) in loaded_ids
     reasons = {r["id"]: r["reason"] for r in wh.table("quarantine_revenue").collect()}
     assert reasons[rid(1)] == "ambiguous_film" and reasons[rid(4)] == "dotted_title"
+
+
+def test_rows_of_a_bucketed_table_are_dealt_once(spark, scratch, monkeypatch):
+    spec = TableSpec("sold", "revenue_id string, day int", key=("revenue_id",), bucketed=("revenue_id",), sorted_by="day")
+    wh = Warehouse(spark, scratch("wh"), [spec])
+    store, plans = wh.store, []
+
+    def watched(spec, rows, load):
+        plans.append(rows.groupBy("revenue_id").count()._jdf.queryExecution().executedPlan().toString())
+        store(spec, rows, load)
+
+    monkeypatch.setattr(wh, "store", watched)
+    new = spark.createDataFrame([(rid(i), i) for i in range(50)], "revenue_id string, day int")
+    assert wh.append("sold", new) == 50 and "Exchange" not in plans[0]
+    assert sorted(wh.table("sold").collect()) == sorted(new.collect())
+    assert [t.name for t in spark.catalog.listTables(wh.database) if not t.isTemporary] == ["sold"]  # no copy is left
