@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxstar.functions.text import nodot
 from boxstar.operators.dimensions import MOVIE_COLUMNS
-from boxstar.operators.keys import assign_dense_keys
+from boxstar.operators.keys import as_lookup, assign_dense_keys
 from boxstar.operators.rankings import dated_fact, movie_genres, top_k_per_group
 from boxstar.session import materialize
 
@@ -245,14 +245,16 @@ def flat_revenue(tables: Tables) -> DataFrame:
     """Every fact row with the names that its keys stand for.
 
     Genres and people are sorted lists of distinct names, empty for a film without
-    links. They are gathered per film before the fact is joined, so no row repeats.
+    links. They are gathered per film before the fact is joined, so no row repeats, and
+    each task hashes its films, so the fact is not sorted by its skewed films.
     """
     films = tables["dim_movies"]
     for people, column in (("genre", "genres"), ("director", "directors"), ("writer", "writers"), ("actor", "actors")):
         names = (tables[f"bridge_movie_{people}"].join(tables[f"dim_{people}"], f"{people}_id")
                  .groupBy("movie_id").agg(F.array_sort(F.collect_set(f"{people}_name")).alias(column)))
         films = films.join(names, "movie_id", "left").withColumn(column, F.coalesce(column, F.array()))
-    return (_with_calendar(tables).drop("year").join(films, "movie_id").join(_distributors(tables), "distribution_id")
+    names = as_lookup(_distributors(tables), "distributor")
+    return (_with_calendar(tables).drop("year").join(films.hint("shuffle_hash"), "movie_id").join(names, "distribution_id")
             .select("revenue_id", F.col("full_date").alias("date"), "title", F.col("year").alias("film_year"), "rated",
                     "released", "runtime", "distributor", "revenue", "theaters",
                     *[F.col(c).cast("array<string>").alias(c) for c in ("genres", "directors", "writers", "actors")]))

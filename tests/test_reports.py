@@ -102,6 +102,8 @@ def test_checks_find_a_planted_null_orphan_and_duplicate(spark, tables):
 
 
 def test_flat_revenue_keeps_one_row_per_fact_row(tables):
+    plan = reports.flat_revenue(tables)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin [movie_id" in plan  # a film with much revenue is not sorted in one task
     flat = {r["revenue_id"]: r for r in reports.flat_revenue(tables).collect()}
     assert len(flat) == tables["fact_revenue"].count()
     assert tuple(flat["a"]) == ("a", D(2024, 1, 5), "One", "2001", None, None, None, "North", 100, 10,
