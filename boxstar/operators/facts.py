@@ -15,8 +15,9 @@ matching only: dimension titles have no dots), ``no_film``,
 Plan shape: revenue is never sorted or dealt by a skewed title or distributor if
 the lookups are small enough to broadcast, and never sorted by them otherwise
 (:func:`boxstar.operators.keys.as_lookup`). Choosing the row per id is a
-``min(struct(...))`` aggregate, which combines map-side, so an id repeated millions
-of times costs one row per partition before the shuffle.
+``min(struct(...))`` aggregate, which sorts its rows by id. Nearly all ids differ, so
+combining rows before the shuffle would sort whole input partitions for nothing:
+rows are dealt by id first (:func:`dealt_by_id`) and sorted in small parts.
 """
 
 from __future__ import annotations
@@ -79,13 +80,22 @@ def resolve_revenue(revenue: DataFrame, movies: DataFrame, distributors: DataFra
             .drop("__title_key", "__films"))
 
 
+def dealt_by_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """``revenue_id`` and ``columns`` of ``rows``, all rows of an id in one partition.
+
+    Aggregates and windows per id, alone or with other columns, then move nothing more.
+    """
+    return rows.select("revenue_id", *dict.fromkeys(columns)).repartition("revenue_id")
+
+
 def first_per_id(qualifying: DataFrame, order: Sequence[str],
                  keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per ``revenue_id``: the first qualifying row in ``order``
     (ascending, NULLs first), with the columns ``keep`` besides the fact's."""
     payload = ["movie_id", "date_id", "distribution_id", "revenue", "theaters", *keep]
     ranked = F.struct(*order, *[c for c in payload if c not in order])
-    best = qualifying.groupBy("revenue_id").agg(F.min(ranked).alias("__best"))
+    rows = dealt_by_id(qualifying, *order, *payload)
+    best = rows.groupBy("revenue_id").agg(F.min(ranked).alias("__best"))
     return best.select("revenue_id", *[F.col("__best")[c].alias(c) for c in payload])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxstar.operators import approx, graph, keys
 from boxstar.operators.dimensions import calendar
-from boxstar.operators.facts import resolve_revenue
+from boxstar.operators.facts import new_fact_rows, resolve_revenue
 from boxstar.operators.keys import assign_dense_keys
 from boxstar.sources import csvlines
 from boxstar.sources.lookups import flatten_documents, lookup_outcomes, parse_lookups, stage_films
@@ -171,3 +171,16 @@ def test_revenue_is_not_dealt_or_sorted_by_skewed_titles(spark, monkeypatch):
         assert "SortMergeJoin" not in plan
         joins.append((plan.count("BroadcastHashJoin"), plan.count("ShuffledHashJoin")))
     assert joins == [(3, 0), (1, 2)]
+
+
+def _small_star(spark):
+    movies = spark.createDataFrame([(1, "Alpha"), (2, "Twin"), (3, "Twin")], "movie_id int, title string")
+    return movies, spark.createDataFrame([(1, "D")], "distribution_id int, name string"), calendar(spark)
+
+
+def test_records_are_dealt_by_id_before_they_are_sorted(spark):
+    rows = revenue(spark, [(rid(i % 5), dt.date(2024, 1, 1), "Alpha", i, 1, "D", ts(i)) for i in range(20)]).repartition(3)
+    facts = new_fact_rows(resolve_revenue(rows, *_small_star(spark)))
+    assert sorted((r["revenue_id"], r["revenue"]) for r in facts.collect()) == [(rid(i), i) for i in range(5)]
+    plan = facts._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_min(struct" in plan.split("Exchange hashpartitioning(revenue_id")[0]
