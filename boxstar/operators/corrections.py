@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxstar.functions.text import nodot, strip_white
-from boxstar.operators.facts import FACT_COLUMNS, REVENUE_ORDER, first_per_id
-from boxstar.operators.lookups import previous_in_group
+from boxstar.operators.facts import FACT_COLUMNS, REVENUE_ORDER, dealt_by_id, first_per_id
+from boxstar.operators.keys import as_lookup
 
 _VALUES = [c for c in FACT_COLUMNS if c != "revenue_id"]
 
@@ -21,17 +21,15 @@ def revenue_versions(resolved: DataFrame) -> DataFrame:
     ``resolved`` are the rows of :func:`~boxstar.operators.facts.resolve_revenue`;
     of rows received at one instant, the one that the fact would load counts. A
     version starts where any value differs from the row before; the last one has
-    no ``valid_to``.
+    no ``valid_to``. The records move once, to the partition of their id.
     """
     best = F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(REVENUE_ORDER)],
                           F.struct(*_VALUES).alias("figures")))["figures"]
-    arrivals = (resolved.where(F.col("reason").isNull()).groupBy("revenue_id", "received_at")
-                .agg(best.alias("figures")))
-    linked = previous_in_group(arrivals, "revenue_id", ["received_at", "figures"],
-                               F.date_trunc("day", F.col("received_at")))
-    starts = linked.where(F.col("__prev").isNull()
-                          | ~F.col("__prev.figures").eqNullSafe(F.col("figures")))
+    arrivals = (dealt_by_id(resolved.where(F.col("reason").isNull()), *REVENUE_ORDER, *_VALUES)
+                .groupBy("revenue_id", "received_at").agg(best.alias("figures")))
     order = Window.partitionBy("revenue_id").orderBy("received_at")
+    starts = (arrivals.withColumn("before", F.lag("figures").over(order))
+              .where(~F.col("before").eqNullSafe(F.col("figures"))))
     return starts.select("revenue_id", F.row_number().over(order).alias("version"), "figures.*",
                          F.col("received_at").alias("valid_from"),
                          F.lead("received_at").over(order).alias("valid_to"))

@@ -470,8 +470,9 @@ def unloaded_revenue_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSIONS = TableSpec("revenue_versions", "revenue_id string, version int, movie_id int, date_id int, "
                      "distribution_id int, revenue bigint, theaters int, valid_from timestamp, "
-                     "valid_to timestamp", key=("revenue_id", "version"))
-CORRECTED = TableSpec("corrected_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",))
+                     "valid_to timestamp", key=("revenue_id", "version"), bucketed=("revenue_id",))
+CORRECTED = TableSpec("corrected_revenue", TABLES["fact_revenue"].ddl, key=("revenue_id",),
+                      bucketed=("revenue_id",))
 
 
 def _resolved(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> DataFrame:

@@ -35,6 +35,8 @@ def test_versions_follow_each_change_of_a_record(spark):
     first = versions.where("version = 1").select("revenue_id", "revenue")
     assert sorted(first.collect()) == sorted(new_fact_rows(resolved).select("revenue_id", "revenue").collect())
     assert corrections.latest_versions(versions).count() == 2
+    plan = corrections.revenue_versions(resolved)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(revenue_id") == 1  # the records move once
 
 
 def test_shared_titles_go_to_the_film_released_last(spark):
