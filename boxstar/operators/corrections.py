@@ -103,12 +103,15 @@ def withdrawn_rows(resolved: DataFrame, start: dt.datetime, end: dt.datetime) ->
 
     ``resolved`` are the rows of :func:`~boxstar.operators.facts.resolve_revenue` for
     all records delivered so far. ``withdrawn_revenue`` is the lost row's revenue; the
-    fact's own columns are those of the replacement, NULL if there is none.
+    fact's own columns are those of the replacement, NULL if there is none. Only ids
+    with a record from the period can change, so the others' records are not compared.
     """
     faulty = received_between(start, end)
     row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(REVENUE_ORDER)],
                    faulty.alias("faulty"), F.struct(*_VALUES).alias("figures"))
-    per_id = (resolved.where(F.col("reason").isNull()).groupBy("revenue_id")
+    rows = resolved.where(F.col("reason").isNull())
+    touched = as_lookup(rows.where(faulty).select("revenue_id").distinct(), "revenue_id")
+    per_id = (rows.join(touched, "revenue_id", "left_semi").groupBy("revenue_id")
               .agg(F.min(row).alias("loaded"), F.min(F.when(~faulty, row)).alias("left")))
     return per_id.where("loaded.faulty").select(
         "revenue_id", F.col("loaded.figures.revenue").alias("withdrawn_revenue"), "left.figures.*")

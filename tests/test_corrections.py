@@ -39,6 +39,14 @@ def test_versions_follow_each_change_of_a_record(spark):
     assert plan.count("Exchange hashpartitioning(revenue_id") == 1  # the records move once
 
 
+def test_a_withdrawal_compares_only_ids_received_in_its_period(spark):
+    rows = [(rid(n), D(2024, 1, 1), "One", 10 * n + day, 1, "D", ts(day)) for n in range(1, 9) for day in (n, n + 5)]
+    gone = corrections.withdrawn_rows(_resolved(spark, rows), ts(2), ts(4))
+    assert sorted((r["revenue_id"], r["withdrawn_revenue"], r["revenue"]) for r in gone.collect()) == [
+        (rid(2), 22, 27), (rid(3), 33, 38)]
+    assert "LeftSemi" in gone._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_shared_titles_go_to_the_film_released_last(spark):
     films = spark.createDataFrame(
         [(1, "Tw.in", "old", "1 Jan 1990", ts(0)), (2, "Twin", "new", "05 Jan 2024", ts(0)),
