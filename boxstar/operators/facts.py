@@ -132,21 +132,16 @@ def unloaded_reasons(revenue: DataFrame, movies: DataFrame, distributors: DataFr
                      title_match: str = "exact") -> DataFrame:
     """Rows that do not become fact rows, counted by first failing reason.
 
-    Qualifying rows that are not the chosen row of their id are
-    ``superseded``. One pass sums the rows per reason, and per id where they
-    qualify; an id's superseded rows are its totals without the chosen row.
+    Qualifying rows that are not the chosen row of their id are ``superseded``:
+    their totals are those of all qualifying rows without the chosen ones.
     """
     resolved = resolve_revenue(revenue, movies, distributors, dates, title_match)
     loads = F.col("reason").isNull()
-    chosen = F.min(F.when(loads, F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                                          F.col("revenue").alias("revenue"))))
-    per_id = (resolved.groupBy("reason", F.when(loads, F.col("revenue_id")).alias("revenue_id"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.sum("revenue").alias("revenue"),
-                   chosen.alias("chosen")))
-    left = F.when(loads, 1).otherwise(0)
-    return (per_id.select(F.coalesce("reason", F.lit("superseded")).alias("reason"),
-                          (F.col("rows") - left).alias("rows"),
-                          (F.coalesce("revenue", F.lit(0))
-                           - F.when(loads, F.col("chosen.revenue")).otherwise(0)).alias("revenue"))
-            .groupBy("reason").agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+    totals = [F.count(F.lit(1)).alias("rows"),
+              F.coalesce(F.sum(F.col("revenue").cast("decimal(20,0)")), F.lit(0)).alias("revenue")]
+    received = resolved.groupBy(F.when(loads, "superseded").otherwise(F.col("reason")).alias("reason")).agg(*totals)
+    chosen = first_per_id(resolved.where(loads), order).agg(*totals).select(
+        F.lit("superseded").alias("reason"), (-F.col("rows")).alias("rows"), (-F.col("revenue")).alias("revenue"))
+    return (received.unionByName(chosen).groupBy("reason")
+            .agg(F.sum("rows").alias("rows"), F.sum("revenue").cast("long").alias("revenue"))
             .where(F.col("rows") > 0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxstar.operators import approx, graph, keys
 from boxstar.operators.dimensions import calendar
-from boxstar.operators.facts import new_fact_rows, resolve_revenue
+from boxstar.operators.facts import new_fact_rows, resolve_revenue, unloaded_reasons
 from boxstar.operators.keys import assign_dense_keys
 from boxstar.sources import csvlines
 from boxstar.sources.lookups import flatten_documents, lookup_outcomes, parse_lookups, stage_films
@@ -184,3 +184,17 @@ def test_records_are_dealt_by_id_before_they_are_sorted(spark):
     assert sorted((r["revenue_id"], r["revenue"]) for r in facts.collect()) == [(rid(i), i) for i in range(5)]
     plan = facts._jdf.queryExecution().sparkPlan().toString()
     assert "partial_min(struct" in plan.split("Exchange hashpartitioning(revenue_id")[0]
+
+
+def test_rows_left_out_of_the_fact_are_counted_by_reason(spark):
+    day, most = dt.date(2024, 1, 1), 2**62
+    rows = [(rid(1), day, "Alpha", most, 1, "D", ts(0)), (rid(1), day, "Alpha", 7, 1, "D", ts(1)),
+            (rid(1), day, "Alpha", most, 1, "D", ts(0)), (rid(2), day, "Alpha", most, 1, "D", ts(0)),
+            ("?", day, "Alpha", 5, 1, "D", ts(0)), (rid(2), day, "Twin", 6, 1, "D", ts(0)),
+            (rid(3), day, "Alpha", None, 1, "D", ts(0)), (rid(4), None, "Alpha", 8, 1, "D", ts(0))]
+    found = unloaded_reasons(revenue(spark, rows), *_small_star(spark))
+    assert found.dtypes == [("reason", "string"), ("rows", "bigint"), ("revenue", "bigint")]
+    assert {tuple(r) for r in found.collect()} == {
+        ("superseded", 2, most + 7), ("bad_id", 1, 5), ("ambiguous_film", 1, 6), ("null_revenue", 1, 0),
+        ("outside_calendar", 1, 8)}
+    assert unloaded_reasons(revenue(spark, rows[:1]), *_small_star(spark)).isEmpty()
