@@ -108,6 +108,9 @@ WAREHOUSE_TABLES = list(TABLES)
 #: The partition column of every table, and its value for tables that are replaced whole.
 LOAD, REPLACED = "load_id", 0
 
+#: Of tables and copies: ids are random hexadecimal text, which Spark's default codec stores in full.
+COMPRESSION = "zstd"
+
 
 class ConstraintViolation(ValueError):
     """Rows don't fit a table's columns, keys or references; nothing was written."""
@@ -195,7 +198,7 @@ class Warehouse:
             buckets = f"CLUSTERED BY ({', '.join(spec.bucketed)}) {order}INTO {number} BUCKETS "
         path = f"{self.root}/{spec.name}"
         self.spark.sql(f"CREATE TABLE {self.name(spec.name)} ({columns}, {LOAD} int) USING parquet "
-                       f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({LOAD}) {buckets}"
+                       f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}') PARTITIONED BY ({LOAD}) {buckets}"
                        f"LOCATION {self._quoted(path)}")
         files, folder = self._folder(path)
         if files.exists(folder):
@@ -296,10 +299,10 @@ class Warehouse:
             if spec.bucketed:
                 number = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 (rows.repartition(number, *spec.bucketed).write.bucketBy(number, *spec.bucketed)
-                 .option("path", copy).saveAsTable(table, format="parquet"))
+                 .options(path=copy, compression=COMPRESSION).saveAsTable(table, format="parquet"))
                 yield self.spark.table(table)
             else:
-                rows.write.parquet(copy)
+                rows.write.parquet(copy, compression=COMPRESSION)
                 yield self.spark.read.schema(rows.schema).parquet(copy)
         finally:
             if spec.bucketed:

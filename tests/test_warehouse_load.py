@@ -156,6 +156,7 @@ def test_stored_ids_are_compared_where_they_are(spark, scratch):
     joined = new.join(wh.table("fact_revenue").select("revenue_id"), "revenue_id", "left_anti")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1  # of the new rows only
+    assert all(f.endswith(".zstd.parquet") for f in wh.table("fact_revenue").inputFiles())
 
 
 def test_failed_check_leaves_table_unchanged(spark, loaded):
