@@ -111,6 +111,9 @@ LOAD, REPLACED = "load_id", 0
 #: Of tables and copies: ids are random hexadecimal text, which Spark's default codec stores in full.
 COMPRESSION = "zstd"
 
+#: Lets Spark read buckets together where no join or aggregate needs them apart.
+_MIXED_BUCKETS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
 
 class ConstraintViolation(ValueError):
     """Rows don't fit a table's columns, keys or references; nothing was written."""
@@ -353,6 +356,15 @@ class Warehouse:
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace the loads that ``rows`` name by these rows."""
-        if spec.bucketed:  # nothing moves if the rows are dealt like this already
-            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *spec.bucketed)
-        rows.write.insertInto(self.name(spec.name), overwrite=True)
+        if not spec.bucketed:
+            rows.write.insertInto(self.name(spec.name), overwrite=True)
+            return
+        # Nothing moves if the rows are dealt like this already. Spark would still read a
+        # bucketed copy in large mixed parts, which then are sorted into a file per bucket each.
+        rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *spec.bucketed)
+        before = self.spark.conf.get(_MIXED_BUCKETS)
+        self.spark.conf.set(_MIXED_BUCKETS, "false")
+        try:
+            rows.write.insertInto(self.name(spec.name), overwrite=True)
+        finally:
+            self.spark.conf.set(_MIXED_BUCKETS, before)

@@ -159,6 +159,17 @@ def test_stored_ids_are_compared_where_they_are(spark, scratch):
     assert all(f.endswith(".zstd.parquet") for f in wh.table("fact_revenue").inputFiles())
 
 
+def test_each_bucket_is_written_by_its_own_task(spark, scratch):
+    wh = Warehouse(spark, scratch("buckets"), [TableSpec("ids", "id string", key=("id",), bucketed=("id",))])
+    context = spark.sparkContext
+    context.setJobGroup("one write", "")
+    assert wh.append("ids", spark.range(1000).selectExpr("CAST(id AS string) id")) == 1000
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup("one write"))).stageIds
+    assert [tracker.getStageInfo(s).numTasks for s in stages] == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_failed_check_leaves_table_unchanged(spark, loaded):
     before = loaded.row_count("fact_revenue")
     bad = spark.createDataFrame([(rid(99), 999, 20050102, 1, 5, None)],
